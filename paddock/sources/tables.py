@@ -40,19 +40,22 @@ def read_table(
     root = root.rstrip("/")
     schema = table_schema(table, file_columns)
     if fmt == "csv":
-        return (
+        df = (
             spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
             .option("multiLine", True)
             .csv(f"{root}/{table}")
         )
-    if fmt != "parquet":
+    elif fmt == "parquet":
+        try:
+            df = spark.read.schema(schema).parquet(f"{root}/{table}.parquet")
+        except AnalysisException:
+            df = spark.read.schema(schema).parquet(f"{root}/{table}")
+    else:
         raise ValueError(f"unknown format {fmt!r}")
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/{table}.parquet")
-    except AnalysisException:
-        return spark.read.schema(schema).parquet(f"{root}/{table}")
+    # Partition columns come back in folder order; keep the declared order.
+    return df.select(*schema.fieldNames())
 
 
 def union_layouts(frames: Iterable[DataFrame]) -> DataFrame:
