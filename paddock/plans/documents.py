@@ -194,3 +194,20 @@ def ingest_results_pages(spark: SparkSession, root: str, out_root: str | None =
     (by default a new folder in the shared checkpoint folder) and report."""
     out_root = out_root or scratch_folder(spark, "ingested")
     return ingest_pages(spark, read_pages(spark, root), out_root)
+
+
+def ingest_pages_incrementally(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Ingest the page files under ``root`` as a stream that stops when it has
+    caught up, into ``out_root`` (by default a new folder in the shared
+    checkpoint folder); returns the report as of each season's latest batch.
+    Running it again over the same folders processes only new files."""
+    from paddock.streaming import current_report, start_ingest_stream
+
+    out_root = out_root or scratch_folder(spark, "ingested-stream")
+    query = start_ingest_stream(
+        spark, root, out_root, f"{out_root}/_stream_checkpoint", file_pattern="raw_pages*.parquet"
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return current_report(spark, out_root)
