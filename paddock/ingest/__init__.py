@@ -4,22 +4,26 @@ from paddock.ingest.cells import clean_page_cells, document_years, exploded_cell
 from paddock.ingest.job import RAW_PAGES_SCHEMA, ingest_pages, read_pages
 from paddock.ingest.pages import (
     assign_schema,
+    classify,
     classify_pages,
     drop_ragged,
     first_tables,
     header_style,
     ingest_report,
-    latest_document,
-    named_rows,
+    page_features,
     page_rows,
     page_section_flags,
+    resolve_pages,
+    resolved_rows,
     section_flags,
     select_documents,
+    unique_pages,
 )
 
 __all__ = [
     "RAW_PAGES_SCHEMA",
     "assign_schema",
+    "classify",
     "classify_pages",
     "clean_page_cells",
     "document_years",
@@ -30,12 +34,14 @@ __all__ = [
     "ingest_pages",
     "ingest_report",
     "lap_tables",
-    "latest_document",
-    "named_rows",
+    "page_features",
     "page_rows",
     "page_section_flags",
     "read_pages",
+    "resolve_pages",
+    "resolved_rows",
     "section_flags",
     "select_documents",
     "tie_marker_places",
+    "unique_pages",
 ]

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.config import materialize
 from paddock.functions import clean_cell, extract_year, strip_tie_marker
-from paddock.ingest.pages import classify_pages, drop_ragged, page_rows
+from paddock.ingest.pages import classify, extract_rows, page_features, with_event_widths
 from paddock.schemas import LAP_EVENT
 
 
@@ -44,9 +45,11 @@ def lap_tables(pages: DataFrame) -> DataFrame:
     """Endurance lap rows of every document, cleaned: ``path, page_no,
     row_idx, Team, CarNum, laps`` with laps in position order. The first data
     row sets a document's width; rows of other widths, and documents whose
-    width is 2 or less, give nothing."""
-    classified = classify_pages(pages).where(F.col("event") == LAP_EVENT)
-    rows = drop_ragged(page_rows(classified)).where(F.col("width") > 2)
+    width is 2 or less, give nothing. Pages are classified on the narrow
+    per-page table; cells are read once, for the lap pages only."""
+    classified = classify(materialize(page_features(pages))).where(F.col("event") == LAP_EVENT)
+    laps = with_event_widths(classified).where(F.col("width") > 2).select("path", "page_no", "skip", "width")
+    rows = extract_rows(pages, laps, [])
     return rows.select(
         "path", "page_no", "row_idx",
         clean_cell(F.get(F.col("cells"), 0)).alias("Team"),

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from paddock.config import materialize, scratch_folder
 from paddock.functions import clean_cell, strip_tie_marker
-from paddock.ingest.pages import cell, ingest_report, latest_document, named_rows
+from paddock.ingest.pages import cell, ingest_report, resolved_rows
 from paddock.schemas import EVENT_TABLES, LAP_EVENT, MAX_STORED_LAPS, TABLE_COLUMNS, lap_columns
-from paddock.sinks.files import write_partitioned
+from paddock.sinks.files import write_many
 
 RAW_PAGES_SCHEMA = "path string, competition string, page_no int, tables array<array<array<string>>>"
 
@@ -61,10 +61,12 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_root: str, fmt: str
     """Ingest extracted ``pages`` into event tables under ``out_root``.
 
     Returns ``path, competition, year, event, width, status, rows`` where
-    status is ``written``, ``superseded`` or ``unknown_layout``.
+    status is ``written``, ``superseded`` or ``unknown_layout``. A page is
+    identified by (path, page_no); callers that may deliver a page twice pass
+    the pages through :func:`paddock.ingest.unique_pages` first.
     """
     out_root = out_root.rstrip("/")
-    resolved = latest_document(named_rows(pages))
+    resolved = resolved_rows(pages)
     stage = scratch_folder(spark, "ingest-stage")
     resolved.select(
         "path", "competition", "year", "page_no", "row_idx", "cells", "width", "names", "status", "event"
@@ -76,12 +78,17 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_root: str, fmt: str
             staged.where((F.col("status") == "written") & (F.col("event") == LAP_EVENT))
             .agg(F.max("width")).first()[0]
         )
+        present = {r["event"] for r in report.where(F.col("status") == "written").select("event").distinct().collect()}
+        writes = []
         for event, table in EVENT_TABLES.items():
+            if event not in present:
+                continue
             if event == LAP_EVENT:
                 columns = lap_columns(max(MAX_STORED_LAPS, (lap_width or 0) - 2))
             else:
                 columns = TABLE_COLUMNS[table]
-            write_partitioned(event_table_rows(staged, event, columns), f"{out_root}/{table}", fmt)
+            writes.append((event_table_rows(staged, event, columns), f"{out_root}/{table}", fmt))
+        write_many(writes)
     finally:
         _remove_own_folder(spark, stage)
     return report

@@ -43,9 +43,12 @@ def join_small(
     """
     small = materialize(small)
     rows = small.count()
-    right = F.broadcast(small) if rows <= row_limit else small
-    cond = [big[k].eqNullSafe(right[k]) for k in keys]
+    # A checkpoint keeps its source's column ids, so the keys get fresh names
+    # to keep the join condition unambiguous.
+    renamed = {k: temp_name("key") for k in keys}
+    right = small.select(*[F.col(c).alias(renamed.get(c, c)) for c in small.columns])
+    if rows <= row_limit:
+        right = F.broadcast(right)
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     out = big.join(right, cond, how)
-    for k in keys:
-        out = out.drop(right[k])
-    return out
+    return out.drop(*renamed.values())

@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.config import scratch_folder
+from paddock.config import materialize, scratch_folder
 from paddock.functions import PLACEHOLDERS
 from paddock.ingest import (
+    classify,
     classify_pages,
     clean_page_cells,
     document_years,
@@ -19,11 +20,12 @@ from paddock.ingest import (
     ingest_pages,
     ingest_report,
     lap_tables,
-    latest_document,
-    named_rows,
+    page_features,
     page_rows,
     page_section_flags,
     read_pages,
+    resolve_pages,
+    resolved_rows,
     select_documents,
     tie_marker_places,
 )
@@ -152,7 +154,7 @@ def endurance_lap_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def classified_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages with their event, header-row count, width and section flags."""
-    c = classify_pages(read_pages(spark, root))
+    c = classify(materialize(page_features(read_pages(spark, root))))
     return c.select(
         "path", "competition", "page_no", "event", "skip", F.col("n").alias("width"),
         F.col("h0").alias("first_cell"), "dyn", "des", "eff",
@@ -170,23 +172,22 @@ def even_page_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def named_page_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of selected documents with their layout's column names, or
-    ``unknown_layout``."""
-    return named_rows(read_pages(spark, root)).select(
+    """Rows of selected documents with their layout's column names; pages of
+    an unknown layout are marked ``unknown_layout``."""
+    return resolved_rows(read_pages(spark, root)).select(
         "path", "competition", "year", "event", "page_no", "row_idx", "width", "names", "status", "cells"
     )
 
 
-def resolved_page_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Named rows marked ``written`` or ``superseded`` by a later document."""
-    return latest_document(named_rows(read_pages(spark, root))).select(
-        "path", "competition", "year", "event", "page_no", "row_idx", "width", "status"
-    )
+def resolved_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: its event, data width and whether its document's rows are
+    ``written`` or ``superseded`` by a later document for the same season."""
+    return resolve_pages(read_pages(spark, root)).drop("names")
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Rows per document and event, by outcome, without writing anything."""
-    return ingest_report(latest_document(named_rows(read_pages(spark, root))))
+    return ingest_report(resolved_rows(read_pages(spark, root)))
 
 
 def ingest_results_pages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
