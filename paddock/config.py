@@ -7,12 +7,41 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings the jobs are designed around. Adaptive execution re-plans joins
+# from measured sizes, merges small shuffle partitions and splits skewed ones;
+# the partition sizes keep a task's input well inside executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
 # A side of a join is broadcast only when it has been materialised and counted
 # at or below this many rows. Aggregates keyed by season or competition are far
 # below it; anything larger goes through a shuffled join with skew splitting.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def build_session(app_name: str = "paddock", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with :data:`CLUSTER_SETTINGS` applied where the cluster has
+    not set them already. ``shuffle_partitions`` should be about the input
+    size divided by 128 MB (at least the executor core count)."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    explicit = spark.sparkContext.getConf()
+    for key, value in CLUSTER_SETTINGS.items():
+        if not explicit.contains(key):
+            spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
