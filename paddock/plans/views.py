@@ -94,3 +94,12 @@ def cost_detail_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 VIEW_SQL = {name: view_sql(name) for name in VIEWS}
+
+
+def overall_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored column of the overall table, every season, with ``year``
+    and ``competition`` - from either the flat or the partitioned layout."""
+    return Source(spark, root).table("overall")
+
+
+OVERALL_TABLE_SQL = "SELECT * FROM overall"
