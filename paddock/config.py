@@ -26,6 +26,30 @@ CLUSTER_SETTINGS = {
 # at or below this many rows. Aggregates keyed by season or competition are far
 # below it; anything larger goes through a shuffled join with skew splitting.
 BROADCAST_ROW_LIMIT = 2_000_000
+# ... and when its estimated size is at most this many bytes (or the session's
+# spark.sql.autoBroadcastJoinThreshold, if larger).
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A generous per-row size estimate from the schema."""
+    sizes = {"string": 48, "boolean": 1, "int": 4, "date": 4}
+    total = 16
+    for _, dtype in df.dtypes:
+        total += sizes.get(dtype, 64 if dtype.startswith(("array", "map", "struct")) else 8)
+    return total
+
+
+def broadcast_allowed(df: DataFrame, rows: int) -> bool:
+    """Whether a materialised frame of ``rows`` rows may be broadcast."""
+    if rows > BROADCAST_ROW_LIMIT:
+        return False
+    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        limit = max(BROADCAST_BYTE_LIMIT, int(str(threshold).rstrip("bB")))
+    except ValueError:
+        limit = BROADCAST_BYTE_LIMIT
+    return rows * estimated_row_bytes(df) <= limit
 
 
 def build_session(app_name: str = "paddock", shuffle_partitions: int | None = None) -> SparkSession:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.config import BROADCAST_ROW_LIMIT, materialize, shuffle_partitions
+from paddock.config import broadcast_allowed, materialize, shuffle_partitions
 from paddock.functions import to_number
 from paddock.operators.common import require_columns, temp_name
 
@@ -37,10 +37,11 @@ def split_row_id(rid: str) -> tuple:
     )
 
 
-def dense_ranks(pairs: DataFrame, key: str, value: str, out: str) -> DataFrame:
+def dense_ranks(pairs: DataFrame, key: str, value: str, out: str) -> tuple[DataFrame, int]:
     """Dense rank of ``value`` within ``key`` over distinct, non-null pairs.
 
-    Returns ``key, value, out`` materialised in the checkpoint folder.
+    Returns ``key, value, out`` (computed from pairs materialised in the
+    checkpoint folder) and the number of pairs.
     """
     spark = pairs.sparkSession
     rid, part, pos, first, count, before = (temp_name(t) for t in ("rid", "part", "pos", "first", "n", "before"))
@@ -50,6 +51,7 @@ def dense_ranks(pairs: DataFrame, key: str, value: str, out: str) -> DataFrame:
         .withColumn(rid, F.monotonically_increasing_id())
     )
     ordered = materialize(ordered)
+    pair_count = ordered.count()
     p, q = split_row_id(rid)
     ordered = ordered.select(key, value, p.alias(part), q.alias(pos))
     seg = ordered.groupBy(part, key).agg(F.min(pos).alias(first), F.count(F.lit(1)).alias(count))
@@ -61,9 +63,10 @@ def dense_ranks(pairs: DataFrame, key: str, value: str, out: str) -> DataFrame:
         seg,
         (ordered[part] == seg[part + "_s"]) & ordered[key].eqNullSafe(seg[seg_key]),
     )
-    return joined.select(
+    ranks = joined.select(
         key, value, (F.col(before) + F.col(pos) - F.col(first) + 1).cast("long").alias(out)
     )
+    return ranks, pair_count
 
 
 def ranked(df: DataFrame, column: str, within: str = "year", out: str | None = None) -> DataFrame:
@@ -83,8 +86,8 @@ def ranked(df: DataFrame, column: str, within: str = "year", out: str | None = N
         .where(F.col(v).isNotNull())
         .distinct()
     )
-    ranks = materialize(dense_ranks(pairs, k, v, r))
-    if ranks.count() <= BROADCAST_ROW_LIMIT:
+    ranks, pair_count = dense_ranks(pairs, k, v, r)
+    if broadcast_allowed(ranks, pair_count):
         ranks = F.broadcast(ranks)
     xv = temp_name("x")
     keyed = df.withColumn(xv, to_number(column))

@@ -42,10 +42,14 @@ def previous_row_delta(
     xv, rid, part, pos, last, prev_last = (
         temp_name(t) for t in ("x", "rid", "part", "pos", "last", "prevlast")
     )
+    # The input row id is the last sort key: copies of one row (equal in every
+    # key) are then split across ranges like any other run of rows.
+    seq = temp_name("seq")
     sort_keys = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    sort_keys.append(F.col(xv).asc_nulls_first())
+    sort_keys += [F.col(xv).asc_nulls_first(), F.col(seq)]
     ordered = (
         df.withColumn(xv, to_number(column))
+        .withColumn(seq, F.monotonically_increasing_id())
         .repartitionByRange(shuffle_partitions(spark), *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(rid, F.monotonically_increasing_id())

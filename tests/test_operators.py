@@ -213,3 +213,13 @@ def test_team_weakness_picks_lowest_relative_event(spark):
     assert got["A"]["weakest_event"] == "CostScore"
     assert got["B"]["strongest_event"] == "CostScore"
     assert got["A"]["seasons"] == 2
+
+
+def test_delta_over_many_copies_of_one_row(spark):
+    # One row repeated many times, as a re-delivered page would produce.
+    rows = [("copy", 2024, "c0", "7")] * 300 + [("copy", 2023, "c0", "5")]
+    df = spark.createDataFrame(rows, "Team string, year bigint, competition string, TotalScore string")
+    out = previous_row_delta(df, "TotalScore").collect()
+    deltas = [r["TotalScore_delta"] for r in out]
+    assert deltas[0] is None and deltas[1] == 2.0
+    assert deltas[2:] == [0.0] * 299

@@ -43,7 +43,11 @@ def test_season_statistics_are_broadcast_not_windowed(spark, sf001):
 def test_rank_has_no_season_window(spark, sf001):
     df = ranked(Source(spark, sf001).view("overall_standings"), "TotalScore", "year")
     plan = plan_of(df)
-    assert "Window" not in plan and "BroadcastHashJoin" in plan
+    # The only window runs over one summary row per (range, season).
+    assert "windowspecdefinition(year" not in plan and "BroadcastHashJoin" in plan
+    for line in plan.splitlines():
+        if line.strip().startswith(("Window ", "+- Window ", ":- Window ")) or " Window [" in line:
+            assert "__k_" in line
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
