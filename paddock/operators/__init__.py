@@ -16,6 +16,7 @@ from paddock.operators.aggregate import (
 )
 from paddock.operators.filters import filter_events, filter_rows, filter_teams, filter_years, select_columns
 from paddock.operators.join import join_view
+from paddock.operators.leaders import event_leaders
 from paddock.operators.normalize import normalize, normalize_columns, normalize_pct_gap, normalize_zscore
 from paddock.operators.rank import ranked
 from paddock.operators.sequence import previous_row_delta, year_delta
@@ -23,6 +24,7 @@ from paddock.operators.sort import sort_numeric
 from paddock.operators.weakness import team_weakness
 
 __all__ = [
+    "event_leaders",
     "filter_events",
     "filter_rows",
     "filter_teams",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import number_sql, to_number
 from paddock.operators import (
+    event_leaders,
     filter_rows,
     group_agg,
     group_count,
@@ -378,3 +379,30 @@ STATIC_BEST_BY_TEAM_SQL = (
 def weakest_events(spark: SparkSession, root: str) -> DataFrame:
     """Every team's weakest event relative to the fields it competed in."""
     return team_weakness(standings(spark, root))
+
+
+def season_event_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and event score, the leading team, the runner-up (best
+    other team) and the margin between them."""
+    return event_leaders(standings(spark, root), list(EVENT_SCORES))
+
+
+_LONG_SCORES_SQL = " UNION ALL ".join(
+    f"SELECT competition, year, Team, '{e}' AS event, {number_sql(e)} AS x FROM overall" for e in EVENT_SCORES
+)
+
+SEASON_EVENT_LEADERS_SQL = f"""
+WITH l AS (SELECT * FROM ({_LONG_SCORES_SQL}) WHERE x IS NOT NULL),
+t1 AS (SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY competition, year, event ORDER BY x DESC, Team DESC NULLS LAST) AS rn
+  FROM l) WHERE rn = 1),
+rest AS (SELECT l.competition, l.year, l.event, l.Team, l.x FROM l JOIN t1
+         ON l.competition = t1.competition AND l.year = t1.year AND l.event = t1.event
+         WHERE l.Team IS DISTINCT FROM t1.Team),
+t2 AS (SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY competition, year, event ORDER BY x DESC, Team DESC NULLS LAST) AS rn
+  FROM rest) WHERE rn = 1)
+SELECT t1.competition, t1.year, t1.event, t1.Team AS leader, t1.x AS leader_score,
+       t2.Team AS runner_up, t2.x AS runner_up_score, t1.x - t2.x AS margin
+FROM t1 LEFT JOIN t2 ON t1.competition = t2.competition AND t1.year = t2.year AND t1.event = t2.event
+"""

@@ -40,6 +40,7 @@ PAIRS = {
     "fuel_type_efficiency": (events.fuel_type_efficiency, events.FUEL_TYPE_EFFICIENCY_SQL),
     "design_status_counts": (events.design_status_counts, events.DESIGN_STATUS_COUNTS_SQL),
     "best_time_leaders": (events.best_time_leaders, events.BEST_TIME_LEADERS_SQL),
+    "season_event_leaders": (standings.season_event_leaders, standings.SEASON_EVENT_LEADERS_SQL),
     "page_header_styles": (documents.page_header_styles, documents.PAGE_HEADER_STYLES_SQL),
     "cleaned_page_cells": (documents.cleaned_page_cells, documents.CLEANED_PAGE_CELLS_SQL),
     "place_cells": (documents.place_cells, documents.PLACE_CELLS_SQL),
