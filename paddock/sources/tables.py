@@ -5,8 +5,13 @@ A table is found under a root folder in one of two layouts:
 * ``<root>/<table>.parquet`` - one Parquet dataset whose rows carry ``year``
   and ``competition`` as ordinary columns;
 * ``<root>/<table>/competition=<c>/year=<y>/...`` - the partitioned layout the
-  writers in :mod:`paddock.sinks` produce (Parquet or CSV). Filters on ``year``
-  and ``competition`` prune folders before any file is opened.
+  writers in :mod:`paddock.sinks` produce (Parquet or CSV);
+* ``<root>/competition=<c>/year=<y>/<file>.parquet`` - every table of a season
+  in one folder, told apart by file name (the lap table's file is
+  ``enduranceLap.parquet``).
+
+Filters on ``year`` and ``competition`` prune folders before any file is
+opened.
 
 Reads always use the table's declared all-text schema, so a file whose layout
 lacks a column yields nulls there instead of dropping the column.
@@ -23,6 +28,9 @@ from pyspark.sql import functions as F
 
 from paddock.schemas import TABLE_COLUMNS, VIEWS, table_schema
 
+# File names of tables stored side by side in one season folder.
+SHARED_FOLDER_FILES = {"endurance_lap": "enduranceLap"}
+
 
 def read_table(
     spark: SparkSession,
@@ -48,10 +56,20 @@ def read_table(
             .csv(f"{root}/{table}")
         )
     elif fmt == "parquet":
-        try:
-            df = spark.read.schema(schema).parquet(f"{root}/{table}.parquet")
-        except AnalysisException:
-            df = spark.read.schema(schema).parquet(f"{root}/{table}")
+        df = None
+        for reader, path in (
+            (spark.read.schema(schema), f"{root}/{table}.parquet"),
+            (spark.read.schema(schema), f"{root}/{table}"),
+            (spark.read.schema(schema).option("pathGlobFilter", f"{SHARED_FOLDER_FILES.get(table, table)}.parquet"),
+             root),
+        ):
+            try:
+                df = reader.parquet(path)
+                break
+            except AnalysisException:
+                continue
+        if df is None:
+            raise ValueError(f"no table {table!r} under {root}")
     else:
         raise ValueError(f"unknown format {fmt!r}")
     # Partition columns come back in folder order; keep the declared order.
