@@ -50,7 +50,7 @@ def test_stream_restart_matches_one_off_ingest(spark, data_root):
 
     # Replaying the last batch after a crash rewrites the same content.
     last = spark.read.parquet(f"{out}/_pages").agg({"batch_id": "max"}).first()[0]
-    replay = spark.read.parquet(f"{out}/_pages").where(f"batch_id = {last}").drop("batch_id")
+    replay = spark.read.parquet(f"{out}/_pages").where(f"batch_id = {last}").drop("batch_id", "doc_year")
     ingest_batch(spark, spark.createDataFrame(replay.collect(), replay.schema), last, out)
     assert tables_of(spark, out) == expected
 
