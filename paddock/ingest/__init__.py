@@ -3,7 +3,6 @@
 from paddock.ingest.cells import clean_page_cells, document_years, exploded_cells, lap_tables, tie_marker_places
 from paddock.ingest.job import RAW_PAGES_SCHEMA, ingest_pages, read_pages
 from paddock.ingest.pages import (
-    assign_schema,
     classify,
     classify_pages,
     drop_ragged,
@@ -22,7 +21,6 @@ from paddock.ingest.pages import (
 
 __all__ = [
     "RAW_PAGES_SCHEMA",
-    "assign_schema",
     "classify",
     "classify_pages",
     "clean_page_cells",

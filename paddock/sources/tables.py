@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.schemas import TABLE_COLUMNS, VIEWS, table_schema
+from paddock.schemas import VIEWS, table_schema
 
 # File names of tables stored side by side in one season folder.
 SHARED_FOLDER_FILES = {"endurance_lap": "enduranceLap"}
@@ -130,9 +130,6 @@ class Source:
         """The named view over this source."""
         return view(self, name)
 
-    def restricted(self, years: list[int] | None, competitions: list[str] | None) -> "Source":
-        return Source(self.spark, self.root, years, competitions, self.fmt, self.tables)
-
 
 def prune(df: DataFrame, years: list[int] | None, competitions: list[str] | None) -> DataFrame:
     """Keep the rows of the listed years and competitions."""
@@ -162,8 +159,3 @@ def view(source: Source, name: str) -> DataFrame:
     return df.select(
         *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
     )
-
-
-def stored_columns(table: str) -> list[str]:
-    """File columns of a stored table, without the partition columns."""
-    return list(TABLE_COLUMNS[table])
