@@ -6,9 +6,9 @@ A table is found under a root folder in one of two layouts:
   and ``competition`` as ordinary columns;
 * ``<root>/<table>/competition=<c>/year=<y>/...`` - the partitioned layout the
   writers in :mod:`paddock.sinks` produce (Parquet or CSV);
-* ``<root>/competition=<c>/year=<y>/<file>.parquet`` - every table of a season
-  in one folder, told apart by file name (the lap table's file is
-  ``enduranceLap.parquet``).
+* ``<root>/competition=<c>/year=<y>/<file>.parquet`` (or ``.csv``) - every
+  table of a season in one folder, told apart by file name (the lap table's
+  file is ``enduranceLap``); CSV headers may differ between seasons.
 
 Filters on ``year`` and ``competition`` prune folders before any file is
 opened.
@@ -25,8 +25,10 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from paddock.schemas import VIEWS, table_schema
+from paddock.joining import join_small
+from paddock.schemas import TABLE_COLUMNS, VIEWS, table_schema
 
 # File names of tables stored side by side in one season folder.
 SHARED_FOLDER_FILES = {"endurance_lap": "enduranceLap"}
@@ -48,13 +50,16 @@ def read_table(
     root = root.rstrip("/")
     schema = table_schema(table, file_columns)
     if fmt == "csv":
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .csv(f"{root}/{table}")
-        )
+        try:
+            df = (
+                spark.read.schema(schema)
+                .option("header", True)
+                .option("escape", '"')
+                .option("multiLine", True)
+                .csv(f"{root}/{table}")
+            )
+        except AnalysisException:
+            df = read_season_csv(spark, root, table, file_columns)
     elif fmt == "parquet":
         df = None
         for reader, path in (
@@ -76,6 +81,57 @@ def read_table(
     return df.select(*schema.fieldNames())
 
 
+# Widest row a results CSV may hold; wider cells are not read.
+MAX_CSV_WIDTH = 64
+
+
+def read_season_csv(
+    spark: SparkSession, root: str, table: str, file_columns: list[str] | None = None
+) -> DataFrame:
+    """Read ``<root>/competition=<c>/year=<y>/<table>.csv`` files whose headers
+    differ from season to season.
+
+    Spark's CSV reader takes one header for all files, which would put values
+    under the wrong names when layouts differ. Instead every row is read as an
+    array of cells together with its file; each file's first row (its header)
+    is found with a grouped ``min_by`` over a row id - a file is read whole by
+    one task, so its first row has its smallest id - and joined back, and each
+    stored column takes the cell at its name's position in that header. A
+    column missing from a file's header is null.
+    """
+    columns = file_columns if file_columns is not None else TABLE_COLUMNS[table]
+    name = f"{SHARED_FOLDER_FILES.get(table, table)}.csv"
+    raw_schema = StructType(
+        [StructField(f"_c{i}", StringType(), True) for i in range(MAX_CSV_WIDTH)]
+        + [StructField("competition", StringType(), True), StructField("year", LongType(), True)]
+    )
+    raw = (
+        spark.read.schema(raw_schema)
+        .option("header", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("pathGlobFilter", name)
+        .csv(root.rstrip("/"))
+    )
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("rid"),
+        F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_WIDTH)]).alias("cells"),
+        "year",
+        "competition",
+    )
+    headers = rows.groupBy("file").agg(F.min_by("cells", "rid").alias("header"), F.min("rid").alias("header_rid"))
+    data = join_small(rows, headers, ["file"]).where(F.col("rid") != F.col("header_rid"))
+    return data.select(
+        *[
+            F.get(F.col("cells"), F.array_position(F.col("header"), F.lit(c)).cast("int") - 1).alias(c)
+            for c in columns
+        ],
+        "year",
+        "competition",
+    )
+
+
 def union_layouts(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables of different layouts, matching columns by name.
 
