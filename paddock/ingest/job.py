@@ -68,10 +68,10 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_root: str, fmt: str
     out_root = out_root.rstrip("/")
     resolved = resolved_rows(pages)
     stage = scratch_folder(spark, "ingest-stage")
-    resolved.select(
-        "path", "competition", "year", "page_no", "row_idx", "cells", "width", "names", "status", "event"
-    ).write.partitionBy("status", "event").parquet(stage)
     try:
+        resolved.select(
+            "path", "competition", "year", "page_no", "row_idx", "cells", "width", "names", "status", "event"
+        ).write.partitionBy("status", "event").parquet(stage)
         staged = spark.read.parquet(stage)
         report = materialize(ingest_report(staged))
         lap_width = (
