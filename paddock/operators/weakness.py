@@ -44,10 +44,12 @@ def team_weakness(df: DataFrame, teams: list[str] | None = None, events: list[st
     """
     events = list(events or EVENT_SCORES)
     require_columns(df, "Team", "year", "competition", *events)
-    if teams is not None:
-        df = df.where(F.col("Team").isin(list(teams)) if teams else F.lit(False))
-    df = df.where(F.col("Team").isNotNull())
+    # The field is every entry of the season, named or not; teams are chosen
+    # only after scoring against it.
     scored = event_field_zscores(df.select("Team", "year", "competition", *events), events, ["competition", "year"])
+    scored = scored.where(F.col("Team").isNotNull())
+    if teams is not None:
+        scored = scored.where(F.col("Team").isin(list(teams)) if teams else F.lit(False))
     long = scored.select(
         "Team",
         F.explode(

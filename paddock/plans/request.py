@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.functions import number_sql
 from paddock.operators import (
     filter_rows,
     group_agg,
@@ -82,3 +83,13 @@ def season_leaders_request(spark: SparkSession, root: str) -> DataFrame:
             {"op": "sort", "by": "TotalScore", "descending": True},
         ],
     )
+
+
+SEASON_LEADERS_REQUEST_SQL = f"""
+SELECT Place, CarNum, Team, Penalty, CostScore, PresentationScore, DesignScore, AccelerationScore, SkidPadScore,
+       AutocrossScore, EnduranceScore, EfficiencyScore, TotalScore, year, competition,
+       (x - AVG(x) OVER (PARTITION BY year)) / NULLIF(STDDEV_SAMP(x) OVER (PARTITION BY year), 0) AS TotalScore_zscore,
+       CASE WHEN x IS NOT NULL THEN DENSE_RANK() OVER (PARTITION BY year ORDER BY x) END AS TotalScore_rank
+FROM (SELECT *, {number_sql('TotalScore')} AS x FROM overall WHERE year BETWEEN 2011 AND 2025)
+ORDER BY x DESC NULLS LAST
+"""

@@ -381,6 +381,29 @@ def weakest_events(spark: SparkSession, root: str) -> DataFrame:
     return team_weakness(standings(spark, root))
 
 
+def _field_zscore_sql(col: str) -> str:
+    x = number_sql(col)
+    w = "PARTITION BY competition, year"
+    return (
+        f"SELECT Team, '{col}' AS event, ({x} - AVG({x}) OVER ({w})) / "
+        f"NULLIF(STDDEV_SAMP({x}) OVER ({w}), 0) AS z FROM overall"
+    )
+
+
+WEAKEST_EVENTS_SQL = f"""
+WITH z AS ({" UNION ALL ".join(_field_zscore_sql(e) for e in EVENT_SCORES)}),
+per_event AS (
+  SELECT Team, event, AVG(z) AS mean_zscore, COUNT(*) AS seasons
+  FROM z WHERE Team IS NOT NULL AND z IS NOT NULL GROUP BY Team, event),
+low AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY Team ORDER BY mean_zscore, event, seasons) AS rn
+        FROM per_event) WHERE rn = 1),
+high AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY Team ORDER BY mean_zscore DESC, event DESC) AS rn
+         FROM per_event) WHERE rn = 1)
+SELECT low.Team, low.event AS weakest_event, low.mean_zscore, low.seasons, high.event AS strongest_event
+FROM low JOIN high ON low.Team = high.Team
+"""
+
+
 def season_event_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Per season and event score, the leading team, the runner-up (best
     other team) and the margin between them."""

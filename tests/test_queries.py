@@ -4,7 +4,7 @@ on the sf0.01 tables and on the small tables with nulls and repeated rows."""
 import pytest
 
 from compare import duckdb_rows, same_multiset, spark_rows
-from paddock.plans import documents, events, standings, views
+from paddock.plans import documents, events, request, standings, views
 
 PAIRS = {
     "season_standings_zscore": (standings.season_standings_zscore, standings.SEASON_STANDINGS_ZSCORE_SQL),
@@ -41,6 +41,8 @@ PAIRS = {
     "design_status_counts": (events.design_status_counts, events.DESIGN_STATUS_COUNTS_SQL),
     "best_time_leaders": (events.best_time_leaders, events.BEST_TIME_LEADERS_SQL),
     "season_event_leaders": (standings.season_event_leaders, standings.SEASON_EVENT_LEADERS_SQL),
+    "weakest_events": (standings.weakest_events, standings.WEAKEST_EVENTS_SQL),
+    "season_leaders_request": (request.season_leaders_request, request.SEASON_LEADERS_REQUEST_SQL),
     "page_header_styles": (documents.page_header_styles, documents.PAGE_HEADER_STYLES_SQL),
     "cleaned_page_cells": (documents.cleaned_page_cells, documents.CLEANED_PAGE_CELLS_SQL),
     "place_cells": (documents.place_cells, documents.PLACE_CELLS_SQL),
