@@ -4,8 +4,9 @@ efficiency, design, cost), each with a DuckDB statement of its result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.functions import number_sql
+from paddock.functions import number_sql, to_number
 from paddock.operators import group_agg, group_count, normalize, ranked, sort_numeric
 from paddock.sources import Source
 
@@ -120,3 +121,36 @@ FULL JOIN (SELECT competition, year, MIN({number_sql('BestTime')}) AS b FROM ski
 FULL JOIN (SELECT competition, year, MIN({number_sql('BestTime')}) AS b FROM autocross GROUP BY competition, year) x
   ON COALESCE(a.competition, s.competition) = x.competition AND COALESCE(a.year, s.year) = x.year
 """
+
+
+def lap_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and season: how many of lap positions 1-11 hold a time, the
+    fastest, the mean and the sample standard deviation of those times.
+
+    Each row is summarised on its own with array functions, so the job has no
+    shuffle at all.
+    """
+    laps = Source(spark, root).view("endurance_laps")
+    times = F.filter(F.array(*[to_number(c) for c in LAPS]), lambda x: x.isNotNull())
+    n = F.size(times)
+    total = F.aggregate(times, F.lit(0.0), lambda acc, x: acc + x)
+    mean = F.when(n > 0, total / n)
+    squares = F.aggregate(times, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return laps.select(
+        "Team", "CarNum", "year", "competition",
+        n.cast("bigint").alias("laps_timed"),
+        F.array_min(times).alias("fastest_lap"),
+        mean.alias("mean_lap"),
+        F.when(n > 1, F.sqrt(squares / (n - 1))).alias("lap_stddev"),
+    )
+
+
+_LAP_LIST_SQL = "list_filter([" + ", ".join(number_sql(c) for c in LAPS) + "], lambda x: x IS NOT NULL)"
+
+LAP_CONSISTENCY_SQL = f"""
+SELECT Team, CarNum, year, competition, CAST(len(t) AS BIGINT) AS laps_timed,
+       CASE WHEN len(t) > 0 THEN list_min(t) END AS fastest_lap,
+       CASE WHEN len(t) > 0 THEN list_avg(t) END AS mean_lap,
+       CASE WHEN len(t) > 1 THEN list_stddev_samp(t) END AS lap_stddev
+FROM (SELECT *, {_LAP_LIST_SQL} AS t FROM endurance_lap WHERE year BETWEEN 2011 AND 2025)
+"""

@@ -429,3 +429,23 @@ SELECT t1.competition, t1.year, t1.event, t1.Team AS leader, t1.x AS leader_scor
        t2.Team AS runner_up, t2.x AS runner_up_score, t1.x - t2.x AS margin
 FROM t1 LEFT JOIN t2 ON t1.competition = t2.competition AND t1.year = t2.year AND t1.event = t2.event
 """
+
+
+def team_podiums(spark: SparkSession, root: str) -> DataFrame:
+    """Per team: seasons entered, podium finishes (overall place 1-3, ties
+    included) and wins, from a partial aggregate over the standings."""
+    place = to_number("Place")
+    v = standings(spark, root).where(F.col("Team").isNotNull())
+    return v.groupBy("Team").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count(F.when(place <= 3, 1)).alias("podiums"),
+        F.count(F.when(place == 1, 1)).alias("wins"),
+    )
+
+
+TEAM_PODIUMS_SQL = f"""
+SELECT Team, COUNT(*) AS entries,
+       COUNT(CASE WHEN {number_sql('Place')} <= 3 THEN 1 END) AS podiums,
+       COUNT(CASE WHEN {number_sql('Place')} = 1 THEN 1 END) AS wins
+FROM overall WHERE Team IS NOT NULL GROUP BY Team
+"""

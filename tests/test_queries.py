@@ -42,6 +42,8 @@ PAIRS = {
     "best_time_leaders": (events.best_time_leaders, events.BEST_TIME_LEADERS_SQL),
     "season_event_leaders": (standings.season_event_leaders, standings.SEASON_EVENT_LEADERS_SQL),
     "weakest_events": (standings.weakest_events, standings.WEAKEST_EVENTS_SQL),
+    "lap_consistency": (events.lap_consistency, events.LAP_CONSISTENCY_SQL),
+    "team_podiums": (standings.team_podiums, standings.TEAM_PODIUMS_SQL),
     "season_leaders_request": (request.season_leaders_request, request.SEASON_LEADERS_REQUEST_SQL),
     "page_header_styles": (documents.page_header_styles, documents.PAGE_HEADER_STYLES_SQL),
     "cleaned_page_cells": (documents.cleaned_page_cells, documents.CLEANED_PAGE_CELLS_SQL),
