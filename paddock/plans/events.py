@@ -131,17 +131,24 @@ def lap_consistency(spark: SparkSession, root: str) -> DataFrame:
     shuffle at all.
     """
     laps = Source(spark, root).view("endurance_laps")
-    times = F.filter(F.array(*[to_number(c) for c in LAPS]), lambda x: x.isNotNull())
-    n = F.size(times)
-    total = F.aggregate(times, F.lit(0.0), lambda acc, x: acc + x)
-    mean = F.when(n > 0, total / n)
-    squares = F.aggregate(times, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return laps.select(
+    # Staged so that each lambda sees plain columns: an expression used inside
+    # a lambda is evaluated again for every element.
+    times = laps.select(
         "Team", "CarNum", "year", "competition",
-        n.cast("bigint").alias("laps_timed"),
-        F.array_min(times).alias("fastest_lap"),
-        mean.alias("mean_lap"),
-        F.when(n > 1, F.sqrt(squares / (n - 1))).alias("lap_stddev"),
+        F.filter(F.array(*[to_number(c) for c in LAPS]), lambda x: x.isNotNull()).alias("times"),
+    ).withColumn("laps_timed", F.size("times").cast("bigint"))
+    means = times.withColumn(
+        "mean_lap",
+        F.when(F.col("laps_timed") > 0, F.aggregate("times", F.lit(0.0), lambda acc, x: acc + x) / F.col("laps_timed")),
+    )
+    squares = F.aggregate(
+        "times", F.lit(0.0), lambda acc, x: acc + (x - F.col("mean_lap")) * (x - F.col("mean_lap"))
+    )
+    return means.select(
+        "Team", "CarNum", "year", "competition", "laps_timed",
+        F.array_min("times").alias("fastest_lap"),
+        "mean_lap",
+        F.when(F.col("laps_timed") > 1, F.sqrt(squares / (F.col("laps_timed") - 1))).alias("lap_stddev"),
     )
 
 
