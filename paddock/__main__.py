@@ -2,8 +2,9 @@
 
 Commands:
 
-* ``ingest PAGES_ROOT OUT_ROOT [--format parquet|csv]`` - ingest the extracted
-  pages table under PAGES_ROOT into event tables under OUT_ROOT and print the
+* ``ingest PAGES_ROOT OUT_ROOT [--format parquet|csv|both]`` - ingest the
+  extracted pages table under PAGES_ROOT into event tables under OUT_ROOT
+  (``both`` writes OUT_ROOT/parquet and OUT_ROOT/csv) and print the
   per-document report.
 * ``stream LANDING OUT_ROOT [--pattern GLOB]`` - ingest page files arriving in
   LANDING incrementally, until caught up.
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("ingest")
     p.add_argument("pages_root")
     p.add_argument("out_root")
-    p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--format", default="parquet", choices=["parquet", "csv", "both"])
     p = sub.add_parser("stream")
     p.add_argument("landing")
     p.add_argument("out_root")
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         from paddock.ingest import ingest_pages, read_pages
 
-        ingest_pages(spark, read_pages(spark, args.pages_root), args.out_root, args.format).show(1000, False)
+        formats = ["parquet", "csv"] if args.format == "both" else args.format
+        ingest_pages(spark, read_pages(spark, args.pages_root), args.out_root, formats).show(1000, False)
     elif args.command == "stream":
         from paddock.streaming import current_report, start_ingest_stream
 

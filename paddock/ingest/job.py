@@ -16,6 +16,8 @@ Returns the per-document, per-event report.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +59,14 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, out_root: str, fmt: str = "parquet") -> DataFrame:
+def ingest_pages(
+    spark: SparkSession, pages: DataFrame, out_root: str, fmt: str | Sequence[str] = "parquet"
+) -> DataFrame:
     """Ingest extracted ``pages`` into event tables under ``out_root``.
 
+    ``fmt`` is ``parquet``, ``csv`` or a list of both; with several formats
+    each goes to ``<out_root>/<format>/<table>/`` from the same staged rows.
+
     Returns ``path, competition, year, event, width, status, rows`` where
     status is ``written``, ``superseded`` or ``unknown_layout``. A page is
     identified by (path, page_no); callers that may deliver a page twice pass
@@ -79,6 +86,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_root: str, fmt: str
             .agg(F.max("width")).first()[0]
         )
         present = {r["event"] for r in report.where(F.col("status") == "written").select("event").distinct().collect()}
+        formats = [fmt] if isinstance(fmt, str) else list(fmt)
         writes = []
         for event, table in EVENT_TABLES.items():
             if event not in present:
@@ -87,7 +95,10 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_root: str, fmt: str
                 columns = lap_columns(max(MAX_STORED_LAPS, (lap_width or 0) - 2))
             else:
                 columns = TABLE_COLUMNS[table]
-            writes.append((event_table_rows(staged, event, columns), f"{out_root}/{table}", fmt))
+            rows = event_table_rows(staged, event, columns)
+            for f in formats:
+                base = out_root if len(formats) == 1 else f"{out_root}/{f}"
+                writes.append((rows, f"{base}/{table}", f))
         write_many(writes)
     finally:
         _remove_own_folder(spark, stage)
