@@ -40,12 +40,15 @@ def read_table(
     table: str,
     fmt: str = "parquet",
     file_columns: list[str] | None = None,
+    years: list[int] | None = None,
+    competitions: list[str] | None = None,
 ) -> DataFrame:
     """Scan every file of one stored table, adding ``year`` and ``competition``.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV is read with the header the writers
     produce. ``file_columns`` overrides the stored column list, for tables
-    written with another layout.
+    written with another layout. ``years`` and ``competitions`` restrict the
+    seasons read (see :func:`prune`).
     """
     root = root.rstrip("/")
     schema = table_schema(table, file_columns)
@@ -59,7 +62,7 @@ def read_table(
                 .csv(f"{root}/{table}")
             )
         except AnalysisException:
-            df = read_season_csv(spark, root, table, file_columns)
+            df = read_season_csv(spark, root, table, file_columns, years, competitions)
     elif fmt == "parquet":
         df = None
         for reader, path in (
@@ -78,7 +81,7 @@ def read_table(
     else:
         raise ValueError(f"unknown format {fmt!r}")
     # Partition columns come back in folder order; keep the declared order.
-    return df.select(*schema.fieldNames())
+    return prune(df.select(*schema.fieldNames()), years, competitions)
 
 
 # Widest row a results CSV may hold; wider cells are not read.
@@ -86,7 +89,12 @@ MAX_CSV_WIDTH = 64
 
 
 def read_season_csv(
-    spark: SparkSession, root: str, table: str, file_columns: list[str] | None = None
+    spark: SparkSession,
+    root: str,
+    table: str,
+    file_columns: list[str] | None = None,
+    years: list[int] | None = None,
+    competitions: list[str] | None = None,
 ) -> DataFrame:
     """Read ``<root>/competition=<c>/year=<y>/<table>.csv`` files whose headers
     differ from season to season.
@@ -97,7 +105,8 @@ def read_season_csv(
     is found with a grouped ``min_by`` over a row id - a file is read whole by
     one task, so its first row has its smallest id - and joined back, and each
     stored column takes the cell at its name's position in that header. A
-    column missing from a file's header is null.
+    column missing from a file's header is null. The season restriction is
+    applied to the folders before any header is looked for.
     """
     columns = file_columns if file_columns is not None else TABLE_COLUMNS[table]
     name = f"{SHARED_FOLDER_FILES.get(table, table)}.csv"
@@ -113,7 +122,7 @@ def read_season_csv(
         .option("pathGlobFilter", name)
         .csv(root.rstrip("/"))
     )
-    rows = raw.select(
+    rows = prune(raw, years, competitions).select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("rid"),
         F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_WIDTH)]).alias("cells"),
@@ -177,7 +186,7 @@ class Source:
         if name in self.tables:
             df = self.tables[name]
         elif self.root is not None:
-            df = read_table(self.spark, self.root, name, self.fmt)
+            df = read_table(self.spark, self.root, name, self.fmt, years=self.years, competitions=self.competitions)
         else:
             raise ValueError(f"no table {name!r} and no root to read it from")
         return prune(df, self.years, self.competitions)
