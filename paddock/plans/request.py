@@ -5,6 +5,10 @@ A step is a mapping with an ``op`` name and that operator's arguments, for
 example ``{"op": "sort", "by": "TotalScore", "descending": True}``. Steps fold
 left to right with ``DataFrame.transform``; Spark's analyser checks column
 names when the plan is built, and each operator checks its own arguments.
+
+Row order is kept only when nothing but ``filter`` and ``select`` steps
+follow a ``sort``: the other steps shuffle, and a distributed result has no
+order unless it is sorted last.
 """
 
 from __future__ import annotations
