@@ -4,7 +4,7 @@ on the sf0.01 tables and on the small tables with nulls and repeated rows."""
 import pytest
 
 from compare import duckdb_rows, same_multiset, spark_rows
-from paddock.plans import documents, events, request, standings, views
+from paddock.plans import documents, events, quality, request, standings, views
 
 PAIRS = {
     "season_standings_zscore": (standings.season_standings_zscore, standings.SEASON_STANDINGS_ZSCORE_SQL),
@@ -44,6 +44,7 @@ PAIRS = {
     "weakest_events": (standings.weakest_events, standings.WEAKEST_EVENTS_SQL),
     "lap_consistency": (events.lap_consistency, events.LAP_CONSISTENCY_SQL),
     "team_podiums": (standings.team_podiums, standings.TEAM_PODIUMS_SQL),
+    "text_in_number_columns": (quality.text_in_number_columns, quality.TEXT_IN_NUMBER_COLUMNS_SQL),
     "season_leaders_request": (request.season_leaders_request, request.SEASON_LEADERS_REQUEST_SQL),
     "page_header_styles": (documents.page_header_styles, documents.PAGE_HEADER_STYLES_SQL),
     "cleaned_page_cells": (documents.cleaned_page_cells, documents.CLEANED_PAGE_CELLS_SQL),
