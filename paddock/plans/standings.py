@@ -199,7 +199,10 @@ def team_season_changes(spark: SparkSession, root: str, team: str | None = None)
     row; by default the team with the most rows."""
     v = standings(spark, root)
     if team is None:
-        team = most_active_teams(v, 1)[0]
+        top = most_active_teams(v, 1)
+        if not top:
+            return year_delta(v.limit(0), "TotalScore", "")
+        team = top[0]
     return year_delta(v, "TotalScore", team)
 
 

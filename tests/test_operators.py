@@ -222,3 +222,19 @@ def test_delta_over_many_copies_of_one_row(spark):
     deltas = [r["TotalScore_delta"] for r in out]
     assert deltas[0] is None and deltas[1] == 2.0
     assert deltas[2:] == [0.0] * 299
+
+
+def test_operators_on_empty_input(spark, sf001):
+    from paddock.plans.standings import event_zscores, team_season_changes
+
+    empty = Source(spark, sf001, years=[]).view("overall_standings")
+    assert normalize(empty, "TotalScore", "zscore", "year").count() == 0
+    assert normalize(empty, "TotalScore", "pct_gap", "competition").count() == 0
+    assert ranked(empty, "TotalScore", "year").count() == 0
+    assert previous_row_delta(empty, "TotalScore").count() == 0
+    assert sort_numeric(empty, "TotalScore").count() == 0
+    assert group_agg(empty, ["year"], "sum").count() == 0
+    assert team_weakness(empty).count() == 0
+    assert join_view(empty, Source(spark, sf001, years=[]), "team_profile", "Team").count() == 0
+    assert year_delta(empty, "TotalScore", "Nobody").count() == 0
+    assert team_season_changes(spark, sf001, team="No Such Team").count() == 0
