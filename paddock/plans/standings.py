@@ -30,9 +30,6 @@ from paddock.operators import (
 from paddock.schemas import DYNAMIC_SCORES, EVENT_SCORES, STATIC_SCORES, VIEWS
 from paddock.sources import Source
 
-# Every season the results cover.
-ALL_YEARS = list(range(2011, 2026))
-
 STANDINGS_COLUMNS = VIEWS["overall_standings"][1]
 STANDINGS_SQL = "SELECT " + ", ".join(STANDINGS_COLUMNS) + " FROM overall"
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.schemas import VIEWS
+from paddock.schemas import SEASON_YEARS, VIEWS
 from paddock.sources import Source
 
-ALL_YEARS = list(range(2011, 2026))
+ALL_YEARS = SEASON_YEARS
 
 
 def season_view(spark: SparkSession, root: str, name: str, years=None, competitions=None) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 PARTITION_COLUMNS = ["competition", "year"]
 
+# Every season year the results cover.
+SEASON_YEARS = list(range(2011, 2026))
+
 # Column names of each known extracted layout, keyed by (event, width).
 # These names are the stored column names and must stay exactly as written.
 LAYOUTS: dict[tuple[str, int], list[str]] = {
