@@ -2,12 +2,66 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.common import require_columns
+from paddock.config import shuffle_partitions
+from paddock.operators.common import require_columns, temp_name
 from paddock.sources.tables import Source
 
+# At most this many hot keys are salted; they are found with a top-k query.
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(df: DataFrame, on: str, share: float) -> tuple[list, int]:
+    """Non-null keys holding more than ``share`` of ``df``'s rows (largest
+    first, at most :data:`MAX_HOT_KEYS`) and the row count."""
+    total = df.count()
+    if total == 0:
+        return [], 0
+    top = (
+        df.where(F.col(on).isNotNull())
+        .groupBy(on)
+        .count()
+        .orderBy(F.col("count").desc())
+        .limit(MAX_HOT_KEYS)
+        .collect()
+    )
+    return [(r[on], r["count"]) for r in top if r["count"] > share * total], total
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, on: str, share: float | None = None) -> DataFrame:
+    """``left.join(right, on, "left")`` with hot keys spread over many tasks.
+
+    A key holding more than ``share`` of the left rows (by default one shuffle
+    partition's worth) would put all its rows, and all their partners, in one
+    task. Its left rows get a salt from their row id, and its right rows are
+    repeated once per salt value, so each left row still meets every partner
+    exactly once while the pairs are built by many tasks. Other keys, and
+    null keys, take the ordinary join.
+    """
+    parts = shuffle_partitions(left.sparkSession)
+    share = share if share is not None else 1.0 / parts
+    hot, total = hot_keys(left, on, share)
+    if not hot:
+        return left.join(right, on=on, how="left")
+    names = [k for k, _ in hot]
+    per_task = max(1, math.ceil(total * share))
+    salts = F.create_map(*[x for k, n in hot for x in (F.lit(k), F.lit(min(parts, math.ceil(n / per_task))))])
+    salt = temp_name("salt")
+    is_hot = F.col(on).isin(names)
+    cold = left.where(~is_hot | F.col(on).isNull()).join(right.where(~is_hot), on=on, how="left")
+    hot_left = left.where(is_hot).withColumn(
+        salt, F.pmod(F.monotonically_increasing_id(), salts[F.col(on)]).cast("int")
+    )
+    hot_right = right.where(is_hot).withColumn(
+        salt, F.explode(F.sequence(F.lit(0), salts[F.col(on)] - 1))
+    )
+    hot_pairs = hot_left.join(hot_right, on=[on, salt], how="left").drop(salt)
+    return cold.unionByName(hot_pairs)
+
 
 def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "_right") -> DataFrame:
     """Left-join ``view`` (read with the source's seasons) on column ``on``.
@@ -15,8 +69,9 @@ def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "
     The key is matched by value only - joining on ``Team`` pairs a row with
     that team's profile rows of every season in the source, so rows multiply.
     A null key matches nothing. Right columns whose names clash get
-    ``suffix``; the key appears once. Spark chooses broadcast or a shuffled
-    join from measured sizes at run time and splits skewed keys.
+    ``suffix``; the key appears once. Keys holding a large share of the rows
+    are salted (see :func:`salted_left_join`); Spark chooses broadcast or a
+    shuffled join for the rest from measured sizes.
     """
     right = source.view(view)
     require_columns(df, on)
@@ -33,5 +88,5 @@ def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "
                 raise ValueError(f"cannot rename clashing column {c!r}: {new!r} is taken")
         renamed.append(F.col(c).alias(new))
         right_names.append(new)
-    joined = df.join(right.select(*renamed), on=on, how="left")
+    joined = salted_left_join(df, right.select(*renamed), on)
     return joined.select(*df.columns, *right_names)

@@ -238,3 +238,24 @@ def test_operators_on_empty_input(spark, sf001):
     assert join_view(empty, Source(spark, sf001, years=[]), "team_profile", "Team").count() == 0
     assert year_delta(empty, "TotalScore", "Nobody").count() == 0
     assert team_season_changes(spark, sf001, team="No Such Team").count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from collections import Counter
+
+    from paddock.operators.join import hot_keys, salted_left_join
+
+    # A hot team with many (partly identical) rows and several partners, cold
+    # teams, a team without partners, and rows without a team.
+    left_rows = [("hot", str(i % 7)) for i in range(600)] + [(f"t{i}", "1") for i in range(40)]
+    left_rows += [(None, "x")] * 5 + [("lonely", "2")] * 3
+    right_rows = [("hot", f"p{i}") for i in range(4)] + [(f"t{i}", "q") for i in range(0, 40, 2)]
+    right_rows += [(None, "n")]
+    left = spark.createDataFrame(left_rows, "Team string, v string")
+    right = spark.createDataFrame(right_rows, "Team string, w string")
+    assert [k for k, _ in hot_keys(left, "Team", 0.05)[0]] == ["hot"]
+    salted = salted_left_join(left, right, "Team", share=0.05)
+    plain = left.join(right, on="Team", how="left")
+    assert Counter(tuple(r[c] for c in plain.columns) for r in salted.collect()) == Counter(
+        tuple(r) for r in plain.collect())
+    assert salted.count() == 600 * 4 + 20 * 1 + 20 + 5 + 3
