@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from paddock.config import shuffle_partitions
 from paddock.operators.common import require_columns, temp_name
@@ -15,51 +16,67 @@ from paddock.sources.tables import Source
 MAX_HOT_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, on: str, share: float) -> tuple[list, int]:
-    """Non-null keys holding more than ``share`` of ``df``'s rows (largest
-    first, at most :data:`MAX_HOT_KEYS`) and the row count."""
+def hot_keys(df: DataFrame, on: list[str], share: float) -> tuple[list, int]:
+    """Keys (tuples over ``on``, no nulls) holding more than ``share`` of
+    ``df``'s rows, largest first, at most :data:`MAX_HOT_KEYS`, and the row
+    count. At most ``1 / share`` keys can qualify."""
     total = df.count()
     if total == 0:
         return [], 0
+    present = F.lit(True)
+    for c in on:
+        present = present & F.col(c).isNotNull()
     top = (
-        df.where(F.col(on).isNotNull())
-        .groupBy(on)
+        df.where(present)
+        .groupBy(*on)
         .count()
         .orderBy(F.col("count").desc())
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    return [(r[on], r["count"]) for r in top if r["count"] > share * total], total
+    return [(tuple(r[c] for c in on), r["count"]) for r in top if r["count"] > share * total], total
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, on: str, share: float | None = None) -> DataFrame:
+def salted_left_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], share: float | None = None
+) -> DataFrame:
     """``left.join(right, on, "left")`` with hot keys spread over many tasks.
 
     A key holding more than ``share`` of the left rows (by default one shuffle
     partition's worth) would put all its rows, and all their partners, in one
     task. Its left rows get a salt from their row id, and its right rows are
     repeated once per salt value, so each left row still meets every partner
-    exactly once while the pairs are built by many tasks. Other keys, and
-    null keys, take the ordinary join.
+    exactly once while the pairs are built by many tasks. The hot keys and
+    their salt counts form a small table (at most one row per shuffle
+    partition) that is broadcast to tag both sides. Other keys, and null keys,
+    take the ordinary join.
     """
-    parts = shuffle_partitions(left.sparkSession)
+    keys = [on] if isinstance(on, str) else list(on)
+    spark = left.sparkSession
+    parts = shuffle_partitions(spark)
     share = share if share is not None else 1.0 / parts
-    hot, total = hot_keys(left, on, share)
+    hot, total = hot_keys(left, keys, share)
     if not hot:
-        return left.join(right, on=on, how="left")
-    names = [k for k, _ in hot]
+        return left.join(right, on=keys, how="left")
     per_task = max(1, math.ceil(total * share))
-    salts = F.create_map(*[x for k, n in hot for x in (F.lit(k), F.lit(min(parts, math.ceil(n / per_task))))])
-    salt = temp_name("salt")
-    is_hot = F.col(on).isin(names)
-    cold = left.where(~is_hot | F.col(on).isNull()).join(right.where(~is_hot), on=on, how="left")
-    hot_left = left.where(is_hot).withColumn(
-        salt, F.pmod(F.monotonically_increasing_id(), salts[F.col(on)]).cast("int")
+    n_salts, salt = temp_name("nsalt"), temp_name("salt")
+    schema = left.select(*keys).schema.add(n_salts, IntegerType(), False)
+    tags = F.broadcast(spark.createDataFrame(
+        [(*k, min(parts, math.ceil(n / per_task))) for k, n in hot], schema
+    ))
+    tagged_left = left.join(tags, on=keys, how="left")
+    tagged_right = right.join(tags, on=keys, how="left")
+    is_hot = F.col(n_salts).isNotNull()
+    cold = tagged_left.where(~is_hot).drop(n_salts).join(
+        tagged_right.where(~is_hot).drop(n_salts), on=keys, how="left"
     )
-    hot_right = right.where(is_hot).withColumn(
-        salt, F.explode(F.sequence(F.lit(0), salts[F.col(on)] - 1))
-    )
-    hot_pairs = hot_left.join(hot_right, on=[on, salt], how="left").drop(salt)
+    hot_left = tagged_left.where(is_hot).withColumn(
+        salt, F.pmod(F.monotonically_increasing_id(), F.col(n_salts)).cast("int")
+    ).drop(n_salts)
+    hot_right = tagged_right.where(is_hot).withColumn(
+        salt, F.explode(F.sequence(F.lit(0), F.col(n_salts) - 1))
+    ).drop(n_salts)
+    hot_pairs = hot_left.join(hot_right, on=keys + [salt], how="left").drop(salt)
     return cold.unionByName(hot_pairs)
 
 
@@ -88,5 +105,5 @@ def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "
                 raise ValueError(f"cannot rename clashing column {c!r}: {new!r} is taken")
         renamed.append(F.col(c).alias(new))
         right_names.append(new)
-    joined = salted_left_join(df, right.select(*renamed), on)
+    joined = salted_left_join(df, right.select(*renamed), [on])
     return joined.select(*df.columns, *right_names)

@@ -87,11 +87,16 @@ def ranked(df: DataFrame, column: str, within: str = "year", out: str | None = N
         .distinct()
     )
     ranks, pair_count = dense_ranks(pairs, k, v, r)
-    if broadcast_allowed(ranks, pair_count):
-        ranks = F.broadcast(ranks)
     xv = temp_name("x")
     keyed = df.withColumn(xv, to_number(column))
-    joined = keyed.join(
-        ranks, keyed[key].eqNullSafe(ranks[k]) & (keyed[xv] == ranks[v]), "left"
-    )
-    return joined.select(*[keyed[c] for c in df.columns], F.col(r).alias(out))
+    if broadcast_allowed(ranks, pair_count):
+        joined = keyed.join(
+            F.broadcast(ranks), keyed[key].eqNullSafe(ranks[k]) & (keyed[xv] == ranks[v]), "left"
+        )
+        return joined.select(*[keyed[c] for c in df.columns], F.col(r).alias(out))
+    # Too many distinct values to broadcast: a shuffled join on (group, value),
+    # with a value that holds a large share of the rows salted.
+    from paddock.operators.join import salted_left_join
+
+    joined = salted_left_join(keyed, ranks.withColumnRenamed(k, key).withColumnRenamed(v, xv), [key, xv])
+    return joined.select(*df.columns, F.col(r).alias(out))

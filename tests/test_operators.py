@@ -253,9 +253,26 @@ def test_salted_join_equals_plain_join(spark):
     right_rows += [(None, "n")]
     left = spark.createDataFrame(left_rows, "Team string, v string")
     right = spark.createDataFrame(right_rows, "Team string, w string")
-    assert [k for k, _ in hot_keys(left, "Team", 0.05)[0]] == ["hot"]
+    assert [k for k, _ in hot_keys(left, ["Team"], 0.05)[0]] == [("hot",)]
     salted = salted_left_join(left, right, "Team", share=0.05)
     plain = left.join(right, on="Team", how="left")
     assert Counter(tuple(r[c] for c in plain.columns) for r in salted.collect()) == Counter(
         tuple(r) for r in plain.collect())
     assert salted.count() == 600 * 4 + 20 * 1 + 20 + 5 + 3
+
+
+def test_rank_without_broadcast_matches(spark, sf001, monkeypatch):
+    from collections import Counter
+
+    import paddock.operators.rank as rank_module
+
+    v = Source(spark, sf001).view("overall_standings")
+    expected = Counter(tuple(r) for r in ranked(v, "TotalScore", "year").collect())
+    monkeypatch.setattr(rank_module, "broadcast_allowed", lambda df, rows: False)
+    # A tiny share makes every frequent value of the season a salted key.
+    import paddock.operators.join as join_module
+
+    original = join_module.salted_left_join
+    monkeypatch.setattr(join_module, "salted_left_join", lambda l, r, on, share=None: original(l, r, on, 0.001))
+    got = Counter(tuple(r) for r in ranked(v, "TotalScore", "year").collect())
+    assert got == expected
