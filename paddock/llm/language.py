@@ -75,44 +75,56 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
     )
 
 
-class WordScores(dict):
-    """Maps a word to its row of scores; an unseen word gets a row when first met."""
+class TokenScores(dict):
+    """Maps a token - what stands between white space - to its row: the summed
+    scores of its words, then their number. A token gets its row when first met."""
 
     def __init__(self, model: LanguageModel, remembered: int = 500_000):
         super().__init__(model.words)
         self.model, self.remembered = model, remembered
-        self.rows = np.zeros((len(model.words) + 1024, len(model.languages)), np.float32)
-        self.rows[: len(model.words)] = model.word_rows
+        self.gram_rows = model.gram_rows.tolist()
+        self.rows = np.zeros((len(model.words) + 1024, len(model.languages) + 1), np.float32)
+        self.rows[: len(model.words), :-1] = model.word_rows
+        self.rows[: len(model.words), -1] = 1
 
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
+    def __missing__(self, token: str) -> int:
+        at = len(self)
         if at == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = self._from_grams(f"^{word}$")
+        self.rows[at] = 0
+        for word in WORD.findall(token):
+            known = self.model.words.get(word)
+            if known is None:
+                self.rows[at, :-1] += self._from_grams(f"^{word}$")
+                self.rows[at, -1] += 1
+            else:
+                self.rows[at] += self.rows[known]
+        self[token] = at
         return at
 
-    def _from_grams(self, edged: str) -> np.ndarray | float:
-        grams = self.model.grams
+    def _from_grams(self, edged: str) -> list[float] | float:
+        find = self.model.grams.get
         for size in range(min(LONGEST_GRAM, len(edged)), 0, -1):
-            known = [grams[g] for i in range(len(edged) - size + 1) if (g := edged[i : i + size]) in grams]
+            known = [g for i in range(len(edged) - size + 1) if (g := find(edged[i : i + size])) is not None]
             if known:
-                return self.model.gram_rows[known].mean(axis=0)
+                return [sum(scores) / len(known) for scores in zip(*(self.gram_rows[g] for g in known))]
         return 0.0
 
     def forget(self) -> None:
-        """Drop remembered unseen words once there are many; call between texts."""
+        """Drop remembered tokens once there are many; call between texts."""
         if len(self) > len(self.model.words) + self.remembered:
             self.clear()
             self.update(self.model.words)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
-            return UNKNOWN, 0.0
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        mean = self.rows[at].mean(axis=0, dtype=np.float64)
+        tokens = text.lower().split() if text and self.model.languages else []
+        at = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        *total, words = self.rows[at].sum(axis=0, dtype=np.float64)
         self.forget()
-        odds = np.exp((mean - mean.max()) * min(len(words), 10))
+        if not words:
+            return UNKNOWN, 0.0
+        mean = np.array(total) / words
+        odds = np.exp((mean - mean.max()) * min(words, 10))
         best = int(odds.argmax())
         return self.model.languages[best], float(odds[best] / odds.sum())
 
@@ -123,7 +135,7 @@ def language_of(spark: SparkSession, model: LanguageModel):
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = WordScores(shared.value)
+        scores = TokenScores(shared.value)
         for texts in batches:
             yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score"])
 
