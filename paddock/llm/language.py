@@ -49,15 +49,15 @@ def _most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2000,
                     words_per_language: int = 50_000, grams_per_language: int = 50_000) -> LanguageModel:
-    """Fit a model on at most ``docs_per_language`` documents of each language, chosen by text hash.
+    """Fit a model on about ``docs_per_language`` documents of each language (all, if fewer), chosen by text hash.
 
     Rows with a null text or language are skipped; without any labelled row the
     model knows no language and every prediction is ``und``.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    pick = Window.partitionBy("lang").orderBy("h")
-    chosen = (labelled.select("lang", "text", F.xxhash64("text").alias("h"))
-              .withColumn("r", F.row_number().over(pick)).where(F.col("r") <= docs_per_language))
+    # One row per language, and the part of its documents to read.
+    shares = labelled.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     counts = stored(chosen.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")),
                     "language-words")
@@ -79,7 +79,7 @@ class TokenScores(dict):
     """Maps a token - what stands between white space - to its row: the summed
     scores of its words, then their number. A token gets its row when first met."""
 
-    def __init__(self, model: LanguageModel, remembered: int = 500_000):
+    def __init__(self, model: LanguageModel, remembered: int = 200_000):
         super().__init__(model.words)
         self.model, self.remembered = model, remembered
         self.gram_rows = model.gram_rows.tolist()

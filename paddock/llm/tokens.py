@@ -27,7 +27,7 @@ def pre_tokens(text: str | None) -> Counter:
     return found
 
 
-def piece_counts(docs: DataFrame, tokenizer_json: str, text: str = "text", held: int = 500_000) -> DataFrame:
+def piece_counts(docs: DataFrame, tokenizer_json: str, text: str = "text", held: int = 300_000) -> DataFrame:
     """``(token, n, pieces)`` per distinct pre-token: its frequency and the number of tokens it becomes."""
 
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
