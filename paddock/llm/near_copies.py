@@ -124,12 +124,17 @@ def _compare_buckets(loose: float, tight: float):
         for bucket in _groups(frames, ["node"]):
             ids = bucket["id"].to_numpy()
             sketches = np.frombuffer(b"".join(bucket["sketch"]), np.uint16).reshape(-1, POSITIONS)
-            left = np.arange(len(ids))
+            left, group = np.arange(len(ids)), np.arange(len(ids))
             while len(left) > 1:
                 alike = (sketches[left[1:]] == sketches[left[0]]).mean(axis=1)
                 near = left[1:][alike >= loose]
-                a.extend(ids[near].tolist())
-                b.extend([int(ids[left[0]])] * len(near))
+                if len(near):
+                    # One link joins two groups; more would say nothing new.
+                    others, member = np.unique(group[near], return_index=True)
+                    new = others != group[left[0]]
+                    a.extend(ids[near[member[new]]].tolist())
+                    b.extend([int(ids[left[0]])] * int(new.sum()))
+                    group[np.isin(group, others)] = group[left[0]]
                 left = left[1:][alike < tight]
             if len(a) > 100_000:
                 yield pd.DataFrame({"a": a, "b": b})
