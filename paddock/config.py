@@ -69,20 +69,15 @@ def build_session(app_name: str = "paddock", shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``; it must
-    be reachable from every executor. The library never invents one.
+    This is the folder named by ``spark.checkpoint.dir``, which must be reachable
+    from every executor. Without one, a folder in the warehouse is used, which
+    executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-    )
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -98,5 +98,8 @@ def ranked(df: DataFrame, column: str, within: str = "year", out: str | None = N
     # with a value that holds a large share of the rows salted.
     from paddock.operators.join import salted_left_join
 
-    joined = salted_left_join(keyed, ranks.withColumnRenamed(k, key).withColumnRenamed(v, xv), [key, xv])
+    # A null season is a group too, so groups are matched by a text that is never null.
+    g = temp_name("g")
+    named = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
+    joined = salted_left_join(keyed.withColumn(g, named(key)), ranks.select(named(k).alias(g), F.col(v).alias(xv), r), [g, xv])
     return joined.select(*df.columns, F.col(r).alias(out))

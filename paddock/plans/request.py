@@ -29,7 +29,6 @@ from paddock.operators import (
     team_weakness,
     year_delta,
 )
-from paddock.schemas import SEASON_YEARS
 from paddock.sources import Source
 
 STEP_NAMES = ("filter", "select", "group", "join", "sort", "normalize", "ranked", "year_delta", "weakness")
@@ -81,7 +80,7 @@ def season_leaders_request(spark: SparkSession, root: str) -> DataFrame:
     """Overall standings of every season with each total's z-score and dense
     rank within its year, highest total first."""
     return run_request(
-        spark, root, "overall_standings", SEASON_YEARS, None,
+        spark, root, "overall_standings", None, None,
         [
             {"op": "normalize", "column": "TotalScore", "method": "zscore", "within": "year"},
             {"op": "ranked", "column": "TotalScore", "within": "year"},

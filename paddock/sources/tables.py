@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paddock.joining import join_small
-from paddock.schemas import TABLE_COLUMNS, VIEWS, table_schema
+from paddock.schemas import MAX_STORED_LAPS, TABLE_COLUMNS, VIEWS, lap_columns, table_schema
 
 # File names of tables stored side by side in one season folder.
 SHARED_FOLDER_FILES = {"endurance_lap": "enduranceLap"}
@@ -51,6 +51,8 @@ def read_table(
     seasons read (see :func:`prune`).
     """
     root = root.rstrip("/")
+    if table == "endurance_lap" and file_columns is None:
+        file_columns = stored_lap_columns(spark, root, fmt)
     schema = table_schema(table, file_columns)
     if fmt == "csv":
         try:
@@ -76,7 +78,8 @@ def read_table(
                 break
             except AnalysisException:
                 continue
-        if df is None:
+        # With a declared schema, a root without any matching file would read as no rows.
+        if df is None or path == root and not df.inputFiles():
             raise ValueError(f"no table {table!r} under {root}")
     else:
         raise ValueError(f"unknown format {fmt!r}")
@@ -84,6 +87,20 @@ def read_table(
     return prune(df.select(*schema.fieldNames()), years, competitions)
 
 
+def stored_lap_columns(spark: SparkSession, root: str, fmt: str) -> list[str]:
+    """Columns of the lap table up to the last lap that any of its files holds."""
+    found: list[str] = []
+    for path in (f"{root}/endurance_lap.parquet", f"{root}/endurance_lap") if fmt == "parquet" else (f"{root}/endurance_lap",):
+        reader = spark.read.option("mergeSchema", True) if fmt == "parquet" else spark.read.option("header", True)
+        try:
+            found = (reader.parquet(path) if fmt == "parquet" else reader.csv(path)).columns
+            break
+        except AnalysisException:
+            continue
+    laps = [int(c[3:]) for c in found if c.startswith("Lap") and c[3:].isdigit()]
+    return lap_columns(max([MAX_STORED_LAPS, *laps]))
+
+
 # Widest row a results CSV may hold; wider cells are not read.
 MAX_CSV_WIDTH = 64
 
