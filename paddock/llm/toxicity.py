@@ -81,10 +81,9 @@ class TextCnn:
 
 def _warm_start(words: np.ndarray, starts: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> TextCnn:
     """A network whose first embedding component is each bucket's log odds of toxicity."""
-    doc = np.repeat(np.arange(len(toxic)), np.diff(starts))
-    seen = np.unique(doc * BUCKETS + words)
-    buckets, labels = seen % BUCKETS, toxic[seen // BUCKETS]
-    bad, good = np.bincount(buckets[labels == 1], minlength=BUCKETS), np.bincount(buckets[labels == 0], minlength=BUCKETS)
+    bad, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for label, start, end in zip(toxic, starts[:-1], starts[1:]):
+        (bad if label else good)[np.unique(words[start:end])] += 1
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
     embedding = rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
     embedding[:, 0] = odds * (bad + good) / (bad + good + 5)
@@ -141,6 +140,13 @@ def _train(words: np.ndarray, starts: np.ndarray, toxic: np.ndarray, epochs: int
     return net
 
 
+def _in_parts(function, words: np.ndarray, starts: np.ndarray, documents: int = 200) -> np.ndarray:
+    """``function(words, starts)`` of all documents, some at a time to bound memory."""
+    cuts = range(0, len(starts) - 1, documents)
+    parts = [starts[k : k + documents + 1] for k in cuts]
+    return np.concatenate([function(words[p[0] : p[-1]], p - p[0]) for p in parts])
+
+
 def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
     """The cut with the best F1, halfway between the two values around it."""
     order = np.argsort(-logits, kind="stable")
@@ -166,16 +172,18 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
         return _warm_start(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64), np.random.default_rng(seed))
     column = rows.column("text").chunk(0) if rows.column("text").num_chunks else pa.array([], pa.string())
     words, starts = flat_words(column)
-    words = words % BUCKETS
+    words = (words % BUCKETS).astype(np.int32)
     labels, names = rows.column("toxic").to_numpy(), rows.column("lang").to_pandas()
+    del rows, column
     cut = max(1, len(labels) * 4 // 5)
     net = _train(words[: starts[cut]], starts[: cut + 1], labels[:cut], epochs, batch, seed)
 
     known = sorted(set(names))
-    spoken = np.repeat(names.map({x: i for i, x in enumerate(known)}).to_numpy(), np.diff(starts))
-    counts = np.bincount(words * len(known) + spoken, minlength=BUCKETS * len(known)).reshape(BUCKETS, -1) + 0.1
+    counts = np.full((BUCKETS, len(known)), 0.1)
+    for name, start, end in zip(names, starts[:-1], starts[1:]):
+        np.add.at(counts, (words[start:end], known.index(name)), 1)
     net.languages = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    logits, guessed = net.logits(words, starts), net.language(words, starts)
+    logits, guessed = _in_parts(net.logits, words, starts), _in_parts(net.language, words, starts)
     kept = np.arange(len(labels)) >= cut
     common = _best_threshold(logits[kept], labels[kept]) if labels[kept].sum() >= 5 else 0.0
     net.thresholds = np.full(len(known), common)
