@@ -261,6 +261,16 @@ def test_salted_join_equals_plain_join(spark):
     assert salted.count() == 600 * 4 + 20 * 1 + 20 + 5 + 3
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_a_null_season_is_ranked_alike_by_both_joins(spark, monkeypatch, small):
+    import paddock.operators.rank as rank_module
+
+    monkeypatch.setattr(rank_module, "broadcast_allowed", lambda df, rows: small)
+    rows = [("5", None), ("7", None), ("5", 2020), ("x", 2020)]
+    found = rank_module.ranked(spark.createDataFrame(rows, "score string, year long"), "score").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([("5", None, 1), ("7", None, 2), ("5", 2020, 1), ("x", 2020, None)], key=str)
+
+
 def test_rank_without_broadcast_matches(spark, sf001, monkeypatch):
     from collections import Counter
 
