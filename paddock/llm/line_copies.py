@@ -61,16 +61,16 @@ def edit_distance(pattern: Column, text: Column, band: int = 1) -> Column:
     the diagonal. Larger distances come out larger than ``band``.
     """
     size = F.length(pattern)
-    every = F.expr("1L").cast("long")
-    full = F.call_function("shiftleft", every, size) - 1
-    top = F.call_function("shiftleft", every, size - 1)
+    one = F.lit(1).cast("long")
+    full = F.call_function("shiftleft", one, size) - 1
+    top = F.call_function("shiftleft", one, size - 1)
     up = lambda bits: F.shiftleft(bits, 1)
 
     def equal(j: Column) -> Column:
         found = None
         for k in range(-band, band + 1):
             same = (j + k >= 1) & (j + k <= size) & (F.substring(pattern, j + k, F.lit(1)) == F.substring(text, j, F.lit(1)))
-            bit = F.when(same, F.call_function("shiftleft", every, j + k - 1)).otherwise(F.lit(0).cast("long"))
+            bit = F.when(same, F.call_function("shiftleft", one, j + k - 1)).otherwise(F.lit(0).cast("long"))
             found = bit if found is None else found.bitwiseOR(bit)
         return found
 
