@@ -14,6 +14,8 @@ from paddock.config import broadcast_allowed, scratch_folder
 
 # Factors by position within a word; longer words reuse them.
 POSITION = np.random.default_rng(1).integers(1, 2**63, 4096, dtype=np.uint64) | np.uint64(1)
+# Matches a text with at least one word, as ``flat_words`` finds them.
+HAS_WORD = r"[0-9A-Za-z\x{C0}-\x{1FFF}\x{2080}-\x{2FFF}\x{3040}-\x{10FFFF}]"
 # Bytes of a slice of texts that is worked on at once.
 SLICE_BYTES = 1 << 21
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.config import broadcast_allowed
-from paddock.llm.common import flat_words, lower, mix, shingles, stored, table, text_slices
+from paddock.llm.common import HAS_WORD, flat_words, lower, mix, shingles, stored, table, text_slices
 from paddock.llm.components import connected_groups
 
 POSITIONS = 64
@@ -196,6 +196,8 @@ def _compare_blocks(similarity: float):
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pair in _groups(frames, ["root", "i", "j"]):
+            # A repeated row is one of the copies that its class counts.
+            pair = pair.drop_duplicates("id")
             sets = [np.frombuffer(s, np.uint64) for s in pair["shingles"]]
             names, held = np.unique(np.concatenate(sets), return_counts=True)
             names = names[held > 1]
@@ -271,6 +273,6 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate classes and link counts of all documents; one without a word is a class of its own."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = near_copies(docs)
-    wordless = docs.where(~F.coalesce("text", F.lit("")).rlike(r"[\p{L}\p{N}]"))
+    wordless = docs.where(~F.coalesce("text", F.lit("")).rlike(HAS_WORD))
     return found.unionByName(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("n_copies"),
                                              F.lit(0).cast("long").alias("n_links")))

@@ -6,7 +6,7 @@ import re
 from corpus_pipeline import STAGES
 from paddock.llm.benchmark_leaks import find_leaks, last_sentence
 from paddock.llm.line_copies import repeated_lines, without_lines
-from paddock.llm.near_copies import near_copies
+from paddock.llm.near_copies import document_near_copies, near_copies
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,15 @@ def test_near_copies_match_all_pairs(spark):
         assert all(found[j].class_id == found[i].class_id <= i for j in linked)
 
 
+def test_repeated_rows_count_once_each_and_every_document_has_a_row(spark, scratch):
+    words = [f"w{i}" for i in range(60)]
+    first, second = " ".join(words), " ".join([*words[:-1], "other"])
+    rows = [(1, first), (1, first), (2, second), (3, "\U0001f600"), (4, "\u00aa"), (5, "\u3002\u2014"), (6, None), (7, "\u4e2d\u6587")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = sorted(tuple(r) for r in document_near_copies(spark, scratch).select("doc_id", "class_id", "n_copies", "n_links").collect())
+    assert found == [(1, 1, 2, 2), (1, 1, 2, 2), (2, 1, 1, 2), *((i, i, 1, 0) for i in range(3, 8))]
+
+
 def test_no_documents_have_no_copies(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(empty).count() == 0
