@@ -19,15 +19,15 @@ lacks a column yields nulls there instead of dropping the column.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from paddock.joining import join_small
 from paddock.schemas import MAX_STORED_LAPS, TABLE_COLUMNS, VIEWS, lap_columns, table_schema
 
 # File names of tables stored side by side in one season folder.
@@ -51,61 +51,36 @@ def read_table(
     seasons read (see :func:`prune`).
     """
     root = root.rstrip("/")
-    if table == "endurance_lap" and file_columns is None:
-        file_columns = stored_lap_columns(spark, root, fmt)
-    schema = table_schema(table, file_columns)
     if fmt == "csv":
-        try:
-            df = (
-                spark.read.schema(schema)
-                .option("header", True)
-                .option("escape", '"')
-                .option("multiLine", True)
-                .csv(f"{root}/{table}")
-            )
-        except AnalysisException:
-            df = read_season_csv(spark, root, table, file_columns, years, competitions)
+        df = read_csv_table(spark, root, table, file_columns, years, competitions)
     elif fmt == "parquet":
-        df = None
-        for reader, path in (
-            (spark.read.schema(schema), f"{root}/{table}.parquet"),
-            (spark.read.schema(schema), f"{root}/{table}"),
-            (spark.read.schema(schema).option("pathGlobFilter", f"{SHARED_FOLDER_FILES.get(table, table)}.parquet"),
-             root),
-        ):
-            try:
-                df = reader.parquet(path)
-                break
-            except AnalysisException:
-                continue
-        # With a declared schema, a root without any matching file would read as no rows.
-        if df is None or path == root and not df.inputFiles():
-            raise ValueError(f"no table {table!r} under {root}")
+        df = read_parquet_table(spark, root, table, file_columns)
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    # Partition columns come back in folder order; keep the declared order.
-    return prune(df.select(*schema.fieldNames()), years, competitions)
+    return prune(df, years, competitions)
 
 
-def stored_lap_columns(spark: SparkSession, root: str, fmt: str) -> list[str]:
-    """Columns of the lap table up to the last lap that any of its files holds."""
-    found: list[str] = []
-    for path in (f"{root}/endurance_lap.parquet", f"{root}/endurance_lap") if fmt == "parquet" else (f"{root}/endurance_lap",):
-        reader = spark.read.option("mergeSchema", True) if fmt == "parquet" else spark.read.option("header", True)
+def read_parquet_table(spark: SparkSession, root: str, table: str, file_columns: list[str] | None = None) -> DataFrame:
+    """The table's Parquet files, from the first layout that ``root`` has."""
+    season_files = f"{SHARED_FOLDER_FILES.get(table, table)}.parquet"
+    for path, names in ((f"{root}/{table}.parquet", None), (f"{root}/{table}", None), (root, season_files)):
+        reader = lambda: spark.read.option("pathGlobFilter", names) if names else spark.read
         try:
-            found = (reader.parquet(path) if fmt == "parquet" else reader.csv(path)).columns
-            break
+            columns = file_columns
+            if table == "endurance_lap" and columns is None:
+                columns = lap_columns_of(reader().option("mergeSchema", True).parquet(path).columns)
+            schema = table_schema(table, columns)
+            df = reader().schema(schema).parquet(path)
         except AnalysisException:
             continue
-    laps = [int(c[3:]) for c in found if c.startswith("Lap") and c[3:].isdigit()]
-    return lap_columns(max([MAX_STORED_LAPS, *laps]))
-
-
-# Widest row a results CSV may hold; wider cells are not read.
-MAX_CSV_WIDTH = 64
+        # With a declared schema, a root without any matching file would read as no rows.
+        if names is None or df.inputFiles():
+            # Partition columns come back in folder order; keep the declared order.
+            return df.select(*schema.fieldNames())
+    raise ValueError(f"no table {table!r} under {root}")
 
 
-def read_season_csv(
+def read_csv_table(
     spark: SparkSession,
     root: str,
     table: str,
@@ -113,49 +88,69 @@ def read_season_csv(
     years: list[int] | None = None,
     competitions: list[str] | None = None,
 ) -> DataFrame:
-    """Read ``<root>/competition=<c>/year=<y>/<table>.csv`` files whose headers
-    differ from season to season.
-
-    Spark's CSV reader takes one header for all files, which would put values
-    under the wrong names when layouts differ. Instead every row is read as an
-    array of cells together with its file; each file's first row (its header)
-    is found with a grouped ``min_by`` over a row id - a file is read whole by
-    one task, so its first row has its smallest id - and joined back, and each
-    stored column takes the cell at its name's position in that header. A
-    column missing from a file's header is null. The season restriction is
-    applied to the folders before any header is looked for.
+    """The table's CSV files, from its own folder or from the season folders.
+
+    In its own folder all files have the declared columns. Lap tables, whose
+    width differs from season to season, and files in season folders are read
+    with their own headers.
     """
-    columns = file_columns if file_columns is not None else TABLE_COLUMNS[table]
-    name = f"{SHARED_FOLDER_FILES.get(table, table)}.csv"
-    raw_schema = StructType(
-        [StructField(f"_c{i}", StringType(), True) for i in range(MAX_CSV_WIDTH)]
-        + [StructField("competition", StringType(), True), StructField("year", LongType(), True)]
-    )
-    raw = (
-        spark.read.schema(raw_schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("pathGlobFilter", name)
-        .csv(root.rstrip("/"))
-    )
-    rows = prune(raw, years, competitions).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("rid"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_WIDTH)]).alias("cells"),
-        "year",
-        "competition",
-    )
-    headers = rows.groupBy("file").agg(F.min_by("cells", "rid").alias("header"), F.min("rid").alias("header_rid"))
-    data = join_small(rows, headers, ["file"]).where(F.col("rid") != F.col("header_rid"))
-    return data.select(
-        *[
-            F.get(F.col("cells"), F.array_position(F.col("header"), F.lit(c)).cast("int") - 1).alias(c)
-            for c in columns
-        ],
-        "year",
-        "competition",
+    own, season_files = f"{root}/{table}", f"{SHARED_FOLDER_FILES.get(table, table)}.csv"
+    try:
+        lines = spark.read.text(own)
+        if table != "endurance_lap" or file_columns is not None or not lines.inputFiles():
+            schema = table_schema(table, file_columns)
+            return spark.read.schema(schema).options(**CSV_OPTIONS).csv(own).select(*schema.fieldNames())
+        base = own
+    except AnalysisException:
+        try:
+            lines, base = spark.read.option("pathGlobFilter", season_files).text(root), root
+        except AnalysisException:
+            lines = None
+        if lines is None or not lines.inputFiles():
+            raise ValueError(f"no table {table!r} under {root}") from None
+    layouts = files_by_header(prune(lines, years, competitions))
+    columns = file_columns
+    if columns is None:
+        columns = TABLE_COLUMNS[table]
+        if table == "endurance_lap":
+            columns = lap_columns_of([name for names in layouts for name in names])
+    schema = table_schema(table, columns)
+    frames = [spark.createDataFrame([], schema)]
+    for names, files in layouts.items():
+        cells = table_schema(table, [f"_c{i}" for i in range(len(names))])
+        df = spark.read.schema(cells).options(**CSV_OPTIONS, basePath=base).csv(files)
+        frames.append(df.select(*[F.col(f"_c{names.index(c)}").alias(c) for c in columns if c in names], "year", "competition"))
+    return union_layouts(frames)
+
+
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
+
+def files_by_header(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """The files behind ``lines`` (a text scan) by the column names in their first line.
+
+    A file's first line is the first one of the task that reads the file's
+    start, however files are packed into tasks. One name per file comes to the
+    driver, which lists the files anyway.
+    """
+    first = (
+        lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("row"))
+        .where("start = 0")
+        .groupBy("file")
+        .agg(F.min_by("value", "row").alias("header"))
     )
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file").collect():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        found.setdefault(tuple(names), []).append(unquote(row["file"]))
+    return found
+
+
+def lap_columns_of(names: Iterable[str]) -> list[str]:
+    """Columns of the lap table up to the last lap among ``names``."""
+    laps = [int(c[3:]) for c in names if c.startswith("Lap") and c[3:].isdigit()]
+    return lap_columns(max([MAX_STORED_LAPS, *laps]))
 
 
 def union_layouts(frames: Iterable[DataFrame]) -> DataFrame:
