@@ -12,72 +12,72 @@ from paddock.config import shuffle_partitions
 from paddock.operators.common import require_columns, temp_name
 from paddock.sources.tables import Source
 
-# At most this many hot keys are salted; they are found with a top-k query.
-MAX_HOT_KEYS = 1000
+# Salts of rows without a key. They have no partners to repeat, so many salts cost nothing.
+NULL_SALTS = 1 << 20
 
 
 def hot_keys(df: DataFrame, on: list[str], share: float) -> tuple[list, int]:
     """Keys (tuples over ``on``, no nulls) holding more than ``share`` of
-    ``df``'s rows, largest first, at most :data:`MAX_HOT_KEYS`, and the row
-    count. At most ``1 / share`` keys can qualify."""
+    ``df``'s rows, with their counts, largest first, and the row count. Fewer
+    than ``1 / share`` keys can qualify."""
     total = df.count()
-    if total == 0:
-        return [], 0
     present = F.lit(True)
     for c in on:
         present = present & F.col(c).isNotNull()
-    top = (
-        df.where(present)
-        .groupBy(*on)
-        .count()
-        .orderBy(F.col("count").desc())
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return [(tuple(r[c] for c in on), r["count"]) for r in top if r["count"] > share * total], total
+    counts, n = df.where(present).groupBy(*on), temp_name("n")
+    hot = counts.agg(F.count(F.lit(1)).alias(n)).where(F.col(n) > share * total).collect()
+    return sorted(((tuple(r[c] for c in on), r[n]) for r in hot), key=lambda x: -x[1]), total
 
 
 def salted_left_join(
     left: DataFrame, right: DataFrame, on: str | list[str], share: float | None = None
 ) -> DataFrame:
-    """``left.join(right, on, "left")`` with hot keys spread over many tasks.
+    """``left.join(right, on, "left")`` with hot and null keys spread over many tasks.
 
-    A key holding more than ``share`` of the left rows (by default one shuffle
-    partition's worth) would put all its rows, and all their partners, in one
-    task. Its left rows get a salt from their row id, and its right rows are
-    repeated once per salt value, so each left row still meets every partner
-    exactly once while the pairs are built by many tasks. The hot keys and
-    their salt counts form a small table (at most one row per shuffle
-    partition) that is broadcast to tag both sides. Other keys, and null keys,
-    take the ordinary join.
+    A key holding more than ``share`` of a side's rows (by default one shuffle
+    partition's worth) would put all of them, and all their partners, in one
+    task. The rows of the heavy side get a salt from their row id, and the
+    other side's rows are repeated once per salt, so every pair still meets
+    exactly once. Where both sides are heavy, each is salted against the other.
+    Null keys match nothing and are dealt evenly. The hot keys and their salt
+    counts form a small table (at most two rows per shuffle partition) that is
+    broadcast to tag both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     spark = left.sparkSession
     parts = shuffle_partitions(spark)
     share = share if share is not None else 1.0 / parts
-    hot, total = hot_keys(left, keys, share)
-    if not hot:
-        return left.join(right, on=keys, how="left")
-    per_task = max(1, math.ceil(total * share))
-    n_salts, salt = temp_name("nsalt"), temp_name("salt")
-    schema = left.select(*keys).schema.add(n_salts, IntegerType(), False)
+
+    def salts(df: DataFrame) -> dict[tuple, int]:
+        hot, total = hot_keys(df, keys, share)
+        return {k: min(parts, math.ceil(n / max(1, total * share))) for k, n in hot}
+
+    of_left, of_right = salts(left), salts(right)
+    n_left, n_right, i, j = (temp_name(t) for t in ("nleft", "nright", "i", "j"))
+    schema = left.select(*keys).schema.add(n_left, IntegerType()).add(n_right, IntegerType())
     tags = F.broadcast(spark.createDataFrame(
-        [(*k, min(parts, math.ceil(n / per_task))) for k, n in hot], schema
+        [(*k, of_left.get(k, 1), of_right.get(k, 1)) for k in {**of_left, **of_right}], schema
     ))
-    tagged_left = left.join(tags, on=keys, how="left")
-    tagged_right = right.join(tags, on=keys, how="left")
-    is_hot = F.col(n_salts).isNotNull()
-    cold = tagged_left.where(~is_hot).drop(n_salts).join(
-        tagged_right.where(~is_hot).drop(n_salts), on=keys, how="left"
+    has_null = F.lit(False)
+    for c in keys:
+        has_null = has_null | F.col(c).isNull()
+    dealt = lambda n: F.pmod(F.monotonically_increasing_id(), n).cast("int")
+    repeated = lambda n: F.explode(F.sequence(F.lit(0), F.coalesce(F.col(n), F.lit(1)) - 1))
+    tagged_left = left.join(tags, on=keys, how="left").withColumn(
+        i, dealt(F.when(has_null, F.lit(NULL_SALTS)).otherwise(F.coalesce(n_left, F.lit(1))))
     )
-    hot_left = tagged_left.where(is_hot).withColumn(
-        salt, F.pmod(F.monotonically_increasing_id(), F.col(n_salts)).cast("int")
-    ).drop(n_salts)
-    hot_right = tagged_right.where(is_hot).withColumn(
-        salt, F.explode(F.sequence(F.lit(0), F.col(n_salts) - 1))
-    ).drop(n_salts)
-    hot_pairs = hot_left.join(hot_right, on=keys + [salt], how="left").drop(salt)
-    return cold.unionByName(hot_pairs)
+    tagged_right = right.join(tags, on=keys, how="left").withColumn(i, repeated(n_left)).drop(n_left)
+    heavy = F.coalesce(F.col(n_right), F.lit(1)) > 1
+    joined = tagged_left.where(~heavy).drop(n_left, n_right).join(
+        tagged_right.where(~heavy).drop(n_right), on=[*keys, i], how="left"
+    ).drop(i)
+    if not of_right:
+        return joined
+    # These keys have partners on the right, so no left row can be left over.
+    pairs = tagged_left.where(heavy).withColumn(j, repeated(n_right)).drop(n_left, n_right).join(
+        tagged_right.where(heavy).withColumn(j, dealt(F.col(n_right))).drop(n_right), on=[*keys, i, j]
+    ).drop(i, j)
+    return joined.unionByName(pairs)
 
 
 def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "_right") -> DataFrame:

@@ -2,11 +2,10 @@
 
 ``lag`` over a window partitioned by team would hold a team's whole history in
 one task, and one team (or one run of copied rows) may be a large share of the
-data. Instead the rows are range-partitioned on (team, year, competition) and
-sorted, each row gets an id that encodes its range and position, and each row
-is joined to the row just before it in that global order - the previous id in
-its range, or the last row of the previous non-empty range. The join key is
-unique, so no task gets more than its share.
+data. Instead the rows are range-partitioned on (team, year, competition), so a
+long history spans several ranges. Inside a range ``lag`` finds the previous
+row; the first row of a range takes the last row of the range before it, which
+comes from a small table with one row per range.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from paddock.config import materialize, shuffle_partitions
 from paddock.functions import to_number
 from paddock.operators.common import require_columns, temp_name
-from paddock.operators.rank import split_row_id
 
 
 def previous_row_delta(
@@ -37,46 +35,36 @@ def previous_row_delta(
     """
     require_columns(df, column, group, *order)
     out = out or f"{column}_delta"
-    spark = df.sparkSession
     original = df.columns
-    xv, rid, part, pos, last, prev_last = (
-        temp_name(t) for t in ("x", "rid", "part", "pos", "last", "prevlast")
-    )
+    x, seq, part, first, last, px, pgroup = (temp_name(t) for t in ("x", "seq", "part", "first", "last", "px", "pgroup"))
     # The input row id is the last sort key: copies of one row (equal in every
     # key) are then split across ranges like any other run of rows.
-    seq = temp_name("seq")
-    sort_keys = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    sort_keys += [F.col(xv).asc_nulls_first(), F.col(seq)]
-    ordered = (
-        df.withColumn(xv, to_number(column))
+    by_order = [F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
+    sort_keys = by_order + [F.col(x).asc_nulls_first(), F.col(seq)]
+    # Written once, so that the ranges and the rows agree on where each range ends.
+    ranged = materialize(
+        df.withColumn(x, to_number(column))
         .withColumn(seq, F.monotonically_increasing_id())
-        .repartitionByRange(shuffle_partitions(spark), *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(rid, F.monotonically_increasing_id())
-    )
-    ordered = materialize(ordered)
-    p, q = split_row_id(rid)
-    ordered = ordered.withColumn(part, p).withColumn(pos, q)
-
-    # One row per non-empty range: its last id, and the last id of the range
-    # before it. Bounded by the partition count, so broadcasting it is safe.
-    ranges = ordered.groupBy(part).agg(F.max(rid).alias(last))
-    ranges = ranges.withColumn(prev_last, F.lag(last).over(Window.orderBy(part))).select(part, prev_last)
-    prev_id = temp_name("previd")
-    located = ordered.join(F.broadcast(ranges), on=part).withColumn(
-        prev_id, F.when(F.col(pos) > 0, F.col(rid) - 1).otherwise(F.col(prev_last))
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *sort_keys)
+        .withColumn(part, F.spark_partition_id())
     )
+    place = F.struct(*[F.struct(F.col(c).isNotNull(), F.col(c)) for c in (group, *order, x)], F.col(seq))
+    ends = ranged.groupBy(part).agg(F.max_by(F.struct(F.col(group).alias("g"), F.col(x).alias("x")), place).alias(last))
+    # At most one row per shuffle partition, so one window and a broadcast hold them.
+    ends = ends.select(part, F.lag(last).over(Window.orderBy(part)).alias(last))
 
-    prid, pgroup, px = temp_name("prid"), temp_name("pgroup"), temp_name("px")
-    previous = ordered.select(F.col(rid).alias(prid), F.col(group).alias(pgroup), F.col(xv).alias(px))
-    joined = located.join(previous, F.col(prev_id) == F.col(prid), "left")
-    delta = F.when(F.col(group).eqNullSafe(F.col(pgroup)), F.col(xv) - F.col(px))
-    result = joined.select(*[F.col(c) for c in original], delta.alias(out), F.col(rid))
+    within = Window.partitionBy(part).orderBy(*sort_keys)
+    located = ranged.withColumns({
+        first: F.row_number().over(within) == 1, px: F.lag(x).over(within), pgroup: F.lag(group).over(within),
+    }).join(F.broadcast(ends), on=part, how="left")
+    previous = F.when(F.col(first), F.col(last)["x"]).otherwise(F.col(px))
+    same = F.col(group).eqNullSafe(F.when(F.col(first), F.col(last)["g"]).otherwise(F.col(pgroup)))
+    # The first row of all has no previous row, not one of an unnamed group.
+    same = same & ~(F.col(first) & F.col(last).isNull())
+    result = located.withColumn(out, F.when(same, F.col(x) - previous))
     if sort_output:
-        result = result.orderBy(
-            *[F.col(group).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order], F.col(rid)
-        )
-    return result.drop(rid)
+        result = result.orderBy(*sort_keys)
+    return result.select(*original, out)
 
 
 def year_delta(df: DataFrame, column: str, team: str) -> DataFrame:

@@ -282,11 +282,11 @@ TOTAL_SCORES_AS_NUMBERS_SQL = (
 
 
 def team_score_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every team's seasons in order with the change in total from its
+    """Every team's seasons, in no fixed order, with the change in total from its
     previous season row. Rows without a team name are left out."""
     v = standings(spark, root).where(F.col("Team").isNotNull())
     v = v.select("Team", "year", "competition", "TotalScore")
-    return previous_row_delta(v, "TotalScore", "Team", ("year", "competition"))
+    return previous_row_delta(v, "TotalScore", "Team", ("year", "competition"), sort_output=False)
 
 
 TEAM_SCORE_HISTORY_SQL = f"""

@@ -259,6 +259,31 @@ def test_salted_join_equals_plain_join(spark):
     assert Counter(tuple(r[c] for c in plain.columns) for r in salted.collect()) == Counter(
         tuple(r) for r in plain.collect())
     assert salted.count() == 600 * 4 + 20 * 1 + 20 + 5 + 3
+    # The other way round the hot team has many partners, on both sides at once too.
+    for a, b in ((right, left), (left, left.withColumnRenamed("v", "w"))):
+        b = b.toDF("Team", "other")
+        expected = Counter(map(tuple, a.join(b, on="Team", how="left").collect()))
+        assert Counter(map(tuple, salted_left_join(a, b, "Team", share=0.05).collect())) == expected
+
+
+def test_rows_without_a_team_are_dealt_evenly(spark):
+    from pyspark.sql import functions as F
+
+    from paddock.operators.join import salted_left_join
+
+    left = spark.range(8000).select(F.when(F.col("id") % 2 == 0, F.concat(F.lit("t"), F.col("id"))).alias("Team"), "id")
+    right = left.where("Team is not null").select("Team", F.col("id").alias("other"))
+    held = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        tasks = salted_left_join(left, right, "Team").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 8000
+    assert max(r["count"] for r in tasks) < 2 * 8000 / 8
 
 
 @pytest.mark.parametrize("small", [True, False])
