@@ -4,8 +4,8 @@
 2. classify each page, keep its data rows, drop ragged rows;
 3. name cells by the (event, width) layout registry;
 4. per competition, year and event keep the document whose path sorts last;
-5. stage the resolved rows once, partitioned by outcome and event, in the
-   shared checkpoint folder;
+5. stage the rows to be written once, partitioned by event, in the shared
+   checkpoint folder; rows of other outcomes are only counted, per page;
 6. write each event table from its staged partition: cells cleaned (edge
    white space stripped, placeholders null, tie markers removed from
    ``Place``), partitioned by competition and year, replacing only the
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.config import materialize, scratch_folder
 from paddock.functions import clean_cell, strip_tie_marker
-from paddock.ingest.pages import cell, ingest_report, resolved_rows
+from paddock.ingest.pages import cell, ingest_report, layout_names, resolve_pages, resolved_rows
 from paddock.schemas import EVENT_TABLES, LAP_EVENT, MAX_STORED_LAPS, TABLE_COLUMNS, lap_columns
 from paddock.sinks.files import write_many
 
@@ -42,7 +42,7 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def event_table_rows(staged: DataFrame, event: str, columns: list[str]) -> DataFrame:
     """Cleaned rows of one event in its stored column layout."""
-    rows = staged.where((F.col("status") == "written") & (F.col("event") == event))
+    rows = staged.where(F.col("event") == event).withColumn("names", layout_names(F.lit(event), F.col("width")))
     out = []
     for c in columns:
         value = clean_cell(cell("names", "cells", c))
@@ -73,26 +73,24 @@ def ingest_pages(
     the pages through :func:`paddock.ingest.unique_pages` first.
     """
     out_root = out_root.rstrip("/")
-    resolved = resolved_rows(pages)
+    resolution = materialize(resolve_pages(pages))
+    report = materialize(ingest_report(resolution))
+    written = resolution.where(F.col("status") == "written").drop("rows")
     stage = scratch_folder(spark, "ingest-stage")
     try:
-        resolved.select(
-            "path", "competition", "year", "page_no", "row_idx", "cells", "width", "names", "status", "event"
-        ).write.partitionBy("status", "event").parquet(stage)
-        staged = spark.read.parquet(stage)
-        report = materialize(ingest_report(staged))
-        lap_width = (
-            staged.where((F.col("status") == "written") & (F.col("event") == LAP_EVENT))
-            .agg(F.max("width")).first()[0]
-        )
-        present = {r["event"] for r in report.where(F.col("status") == "written").select("event").distinct().collect()}
+        rows = resolved_rows(pages, written).select("competition", "year", "cells", "width", "event")
+        rows.write.partitionBy("event").parquet(stage)
+        staged = spark.read.schema(rows.schema).parquet(stage)
+        # The widest layout of each event that has rows to write.
+        present = {r["event"]: r["width"] for r in report.where(F.col("status") == "written")
+                   .groupBy("event").agg(F.max("width").alias("width")).collect()}
         formats = [fmt] if isinstance(fmt, str) else list(fmt)
         writes = []
         for event, table in EVENT_TABLES.items():
             if event not in present:
                 continue
             if event == LAP_EVENT:
-                columns = lap_columns(max(MAX_STORED_LAPS, (lap_width or 0) - 2))
+                columns = lap_columns(max(MAX_STORED_LAPS, present[event] - 2))
             else:
                 columns = TABLE_COLUMNS[table]
             rows = event_table_rows(staged, event, columns)

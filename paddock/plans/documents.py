@@ -182,12 +182,12 @@ def named_page_rows(spark: SparkSession, root: str) -> DataFrame:
 def resolved_pages(spark: SparkSession, root: str) -> DataFrame:
     """Per page: its event, data width and whether its document's rows are
     ``written`` or ``superseded`` by a later document for the same season."""
-    return resolve_pages(read_pages(spark, root)).drop("names")
+    return resolve_pages(read_pages(spark, root)).drop("rows")
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Rows per document and event, by outcome, without writing anything."""
-    return ingest_report(resolved_rows(read_pages(spark, root)))
+    return ingest_report(resolve_pages(read_pages(spark, root)))
 
 
 def ingest_results_pages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

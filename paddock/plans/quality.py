@@ -4,13 +4,13 @@ Scores, times, counts, penalties and weights are stored as text, and some
 cells hold words (``withdrawn``, ``DNA``), currency (``$12,480``) or slipped
 text (``57H``). Per table, season and column this counts the filled cells,
 those that read as numbers and those that do not, with the smallest such text
-as an example. Each table is unpivoted and aggregated with a partial
-aggregate, so a season of any size sends one row per column and task.
+as an example. All columns of a table are aggregated in one pass, and only
+the summary - one row per season - is turned into a row per column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import number_sql, to_number
@@ -32,20 +32,14 @@ def text_in_number_columns(spark: SparkSession, root: str) -> DataFrame:
     source = Source(spark, root)
     parts = []
     for table in EVENT_TABLE_NAMES:
-        cols = number_columns(table)
-        long = source.table(table).select(
-            "competition", "year",
-            F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("cell")) for c in cols])).alias("e"),
-        ).select("competition", "year", "e.field", "e.cell").where(F.col("cell").isNotNull())
-        x = to_number("cell")
+        df = source.table(table)
+        columns = [c for c in df.columns if c not in TEXT_COLUMNS | {"competition", "year"}]
+        seasons = df.groupBy("competition", "year").agg(*[_summary(c) for c in columns])
         parts.append(
-            long.groupBy("competition", "year", "field").agg(
-                F.count(F.lit(1)).alias("cells"),
-                F.count(x).alias("numbers"),
-                F.count(F.when(x.isNull(), 1)).alias("other"),
-                F.min(F.when(x.isNull(), F.col("cell"))).alias("sample"),
-            ).select(F.lit(table).alias("table"), "competition", "year", "field", "cells", "numbers", "other",
-                     "sample")
+            seasons.select("competition", "year", F.explode(F.array(*[
+                F.struct(F.lit(c).alias("field"), F.col(c).alias("found")) for c in columns])).alias("e"))
+            .select(F.lit(table).alias("table"), "competition", "year", "e.field", "e.found.*")
+            .where("cells > 0")
         )
     out = parts[0]
     for p in parts[1:]:
@@ -53,6 +47,17 @@ def text_in_number_columns(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _summary(column: str) -> Column:
+    """Counts of a column's filled, number and other cells, and the smallest other cell."""
+    cell, x = F.col(column), to_number(column)
+    return F.struct(
+        F.count(cell).alias("cells"),
+        F.count(x).alias("numbers"),
+        (F.count(cell) - F.count(x)).alias("other"),
+        F.min(F.when(x.isNull(), cell)).alias("sample"),
+    ).cast("struct<cells:bigint,numbers:bigint,other:bigint,sample:string>").alias(column)
+
+
 def _table_sql(table: str) -> str:
     cols = ", ".join(number_columns(table))
     x = number_sql("cell")
