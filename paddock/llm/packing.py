@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.joining import join_small
 from paddock.llm.common import stored, table
 
 SHARD_ROWS = 20_000
@@ -95,7 +96,7 @@ def pack_documents(docs: DataFrame, length: Column, source: Column, cluster: Col
     per_bin = capacity * (total["all"] or 0) / max(1, total["words"] or 0)
     quotas = shares.select("source", F.ceil(1.5 * per_bin * F.col("n") / (total["all"] or 1)).alias("quota"))
     shards = max(1, -(-rows.count() // SHARD_ROWS))
-    dealt = rows.join(quotas, "source", "left").select(
+    dealt = join_small(rows, quotas, ["source"]).select(
         id, "start", "length", "cluster",
         F.xxhash64("source", F.pmod(F.xxhash64(id, "piece"), F.coalesce("quota", F.lit(1)))).alias("slot"),
         F.pmod(F.xxhash64(id, "piece", F.lit("shard")), F.lit(shards)).alias("shard"))
