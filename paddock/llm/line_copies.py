@@ -22,10 +22,10 @@ CROWD = 64
 PLACE = ["doc", "no"]
 
 
-def text_lines(docs: DataFrame, id: str, text: str, min_chars: int) -> DataFrame:
-    """``(doc, no, line, hash, check)`` per line of at least ``min_chars`` characters, without white space at its ends."""
+def text_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``(doc, no, line, hash, check)`` per line that is not empty, without white space at its ends."""
     lines = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
-    lines = lines.withColumn("line", F.trim("line")).where(F.length("line") >= min_chars)
+    lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
     return lines.withColumns({"hash": F.xxhash64("line"), "check": F.hash("line")})
 
 
@@ -125,13 +125,13 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
     space at line ends does not count. A line may be named that itself repeats a
     still earlier one. Lines are numbered from 0.
 
-    Lines under ``min_chars`` characters, null texts and null ids are never
-    reported. Rows that repeat an id are read as one document.
+    Lines under ``min_chars`` characters are only compared for equality, as an
+    edit can make another word of them. Empty lines, null texts and null ids are never reported. Rows that repeat an id are read as one document.
     """
-    lines = text_lines(docs, id, text, min_chars)
+    lines = text_lines(docs, id, text)
     distinct = stored(lines.groupBy("hash", "check").agg(F.min(F.struct(*PLACE)).alias("place"), F.any_value("line").alias("line"))
                       .select("hash", "check", "place.*", "line"), "distinct-lines")
-    near = _near_lines(distinct)
+    near = _near_lines(distinct.where(F.length("line") >= min_chars))
     classes = distinct.drop("line").join(near, PLACE, "left").select(
         "hash", "check", F.struct(*PLACE).alias("first"), "near")
     found = lines.select(*PLACE, "hash", "check").join(classes, ["hash", "check"])

@@ -75,8 +75,8 @@ def test_repeated_lines_match_all_pairs(spark):
     found = repeated_lines(docs, min_chars=18)
     expected = {}
     for i, line in enumerate(lines):
-        near = [_distance(line, x) for x in lines[:i] if len(x) >= 18 and abs(len(x) - len(line)) < 2] if len(line) >= 18 else []
-        if near and min(near) <= 1:
+        near = [_distance(line, x) for x in lines[:i] if x == line or min(len(x), len(line)) >= 18 and abs(len(x) - len(line)) < 2]
+        if line and near and min(near) <= 1:
             expected[i // 7, i % 7] = min(near)
     assert {(r.doc_id, r.line_no): r.edits for r in found.collect()} == expected
     left = {r.doc_id: r.text for r in without_lines(docs.where("doc_id is not null"), found).collect()}
@@ -85,6 +85,12 @@ def test_repeated_lines_match_all_pairs(spark):
         assert left[i] == "\n".join(x for k, x in enumerate(lines[i * 7 : i * 7 + 7]) if (i, k) not in expected)
 
 
+def test_short_lines_repeat_exactly(spark):
+    docs = spark.createDataFrame([(1, "So be it.\n\n}"), (2, "So be it!\n\n}\n So be it. ")], "doc_id long, text string")
+    found = sorted(tuple(r) for r in repeated_lines(docs).collect())
+    assert found == [(2, 2, 1, 2, 0), (2, 3, 1, 0, 0)]
+
+
 def test_leaks_match_shingle_overlap(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdef", k=3))
