@@ -1,24 +1,22 @@
-"""Lines that repeat an earlier line of the corpus, exactly or but for one edit.
-
-Equal lines are grouped by hash. Lines that differ by one inserted, deleted or
-changed character are found by segments: of a line cut into two (one more than
-the edits allowed), one segment must occur unchanged at the same end of the
-other. Lines sharing a segment are cut again within what remains, until that is short
-enough to compare - so thousands of variants of one line fall apart by where they
-differ instead of meeting as pairs. Everything here is a Spark expression.
+"""Lines that repeat an earlier line of the corpus, exactly or but for a few edits.
+
+Equal lines are grouped by hash. Lines that differ by up to k inserted, deleted or
+changed characters are found by segments: of a line cut into k + 1, at least one
+occurs unchanged in the other, shifted by no more than the edits around it. Lines that share a
+segment form a bucket and are compared there, crowded buckets in blocks over many
+tasks, so no pair is ever a row. Everything here is a Spark expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.config import broadcast_allowed
 from paddock.llm.common import stored, table
 
-# Remainders up to this length are compared, if no more than CROWD lines share the rest.
-SHORT = 16
-CROWD = 64
+# Lines of a bucket that are compared at once.
+BLOCK = 128
 PLACE = ["doc", "no"]
 
 
@@ -29,99 +27,66 @@ def text_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     return lines.withColumns({"hash": F.xxhash64("line"), "check": F.hash("line")})
 
 
-def _segments(rest: Column, short: Column, bucket: Column) -> Column:
-    """The two ways to match a remainder: its first half or its last, by hash.
+def _probes(edits: int) -> list[tuple[int, int, int]]:
+    """``(segment, longer, shift)``: where a line is cut to meet a line that is ``longer`` characters shorter.
 
-    ``short`` is the length of the shorter line of a pair; the remainder has that or one more character.
+    Edits before a segment shift it, and so do those after it, seen from the
+    line's end. One that is shifted further than its number from either end
+    leaves another segment that matches. The line's own segments come with 0 and 0.
     """
-    half = F.floor(short / 2).cast("int")
-    return F.array(
-        F.struct(F.xxhash64(bucket, short, F.lit("first"), F.left(rest, half)).alias("bucket"), F.lit(True).alias("first")),
-        F.struct(F.xxhash64(bucket, short, F.lit("last"), F.right(rest, short - half)).alias("bucket"), F.lit(False).alias("first")))
-
-
-def _remainder(rest: Column) -> dict[str, Column]:
-    """What is left to compare once the first or last half matched."""
-    half = F.floor(F.col("short") / 2).cast("int")
-    return {"rest": F.when(F.col("first"), F.substring(rest, half + 1, F.length(rest))).otherwise(
-                F.left(rest, F.length(rest) - F.col("short") + half)),
-            "short": F.when(F.col("first"), F.col("short") - half).otherwise(half)}
+    return [(i, longer, shift) for longer in range(edits + 1) for i in range(edits + 1)
+            for shift in range(max(-i, longer - edits + i), min(i, longer + edits - i) + 1)]
+
+
+def _buckets(lines: DataFrame, edits: int) -> DataFrame:
+    """``(doc, no, bucket, own)`` for every segment of a line (``own``) and every part of it that may be another line's segment."""
+    probes = F.array(*(F.struct(*(F.lit(x).alias(n) for x, n in zip(p, ("i", "longer", "shift")))) for p in _probes(edits)))
+    cut = lines.select(*PLACE, "line", F.length("line").alias("n"), F.explode(probes).alias("p")).select(*PLACE, "line", "n", "p.*")
+    size = F.col("n") - F.col("longer")
+    start, end = (F.floor((F.col("i") + k) * size / (edits + 1)).cast("int") for k in (0, 1))
+    part = F.substring("line", start + F.col("shift") + 1, end - start)
+    return cut.select(*PLACE, F.xxhash64(size, "i", part).alias("bucket"), ((F.col("longer") == 0) & (F.col("shift") == 0)).alias("own"))
+
+
+def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """``(doc, no, near)``: for distinct lines, the place of the first earlier line within ``edits``, and its distance."""
+    rows = _buckets(lines, edits)
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.max("own").alias("owned"))
+    shared = stored(sizes.where("size > 1 and owned").select("bucket", "size"), "shared-segments")
+    small = broadcast_allowed(shared, shared.count())
+    met = stored(rows.join(F.broadcast(shared) if small else shared, "bucket"), "bucket-lines")
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    met = met.withColumn("block", F.pmod(F.xxhash64(*PLACE), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    small = broadcast_allowed(met, met.count())
+    held = lines.select(*PLACE, "line").join(F.broadcast(met) if small else met, PLACE)
+    groups = held.groupBy("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+        F.sort_array(F.collect_list(F.struct(F.struct(*PLACE).alias("place"), "own", "block", "line"))).alias("held"))
 
+    def first_near(late):
+        def step(found, early):
+            # Lines of one block are compared where the block meets itself.
+            apart = (F.col("i") == F.col("j")) | (early["block"] != late["block"])
+            distance = F.levenshtein(early["line"], late["line"], edits)
+            near = (early["place"] < late["place"]) & apart & (early["own"] | late["own"]) & (distance >= 0)
+            return F.when(found.isNotNull(), found).when(near, F.struct(early["place"].alias("place"), distance.alias("edits")))
 
-def _met(rows: DataFrame) -> DataFrame:
-    """Rows whose bucket holds another one, at least one of the two being the shorter line."""
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("longer").alias("all_longer"))
-    return rows.join(sizes.where("size > 1 and not all_longer").select("bucket", "size"), "bucket")
+        nothing = F.lit(None).cast(f"struct<place:{place},edits:int>")
+        return F.struct(late["place"].alias("late"), F.aggregate("held", nothing, step).alias("near"))
 
+    place = groups.select(F.col("held")[0]["place"]).schema[0].dataType.simpleString()
+    found = groups.select(F.explode(F.transform("held", first_near)).alias("f")).select("f.*").where("near is not null")
+    return found.groupBy("late").agg(F.min("near").alias("near")).select("late.*", "near")
 
-def edit_distance(pattern: Column, text: Column, band: int = 1) -> Column:
-    """Edit distance of two strings, exact up to ``band``, for patterns of up to 60 characters.
 
-    Myers' bit-parallel columns, with matches looked up only within ``band`` of
-    the diagonal. Larger distances come out larger than ``band``.
-    """
-    size = F.length(pattern)
-    one = F.lit(1).cast("long")
-    full = F.call_function("shiftleft", one, size) - 1
-    top = F.call_function("shiftleft", one, size - 1)
-    up = lambda bits: F.shiftleft(bits, 1)
-
-    def equal(j: Column) -> Column:
-        found = None
-        for k in range(-band, band + 1):
-            same = (j + k >= 1) & (j + k <= size) & (F.substring(pattern, j + k, F.lit(1)) == F.substring(text, j, F.lit(1)))
-            bit = F.when(same, F.call_function("shiftleft", one, j + k - 1)).otherwise(F.lit(0).cast("long"))
-            found = bit if found is None else found.bitwiseOR(bit)
-        return found
-
-    def column(state: Column, eq: Column) -> Column:
-        plus, minus = state["plus"], state["minus"]
-        across = (eq.bitwiseAND(plus) + plus).bitwiseXOR(plus).bitwiseOR(eq)
-        rise = minus.bitwiseOR(F.bitwise_not(across.bitwiseOR(plus))).bitwiseAND(full)
-        fall = plus.bitwiseAND(across)
-        score = state["score"] + (rise.bitwiseAND(top) != 0).cast("int") - (fall.bitwiseAND(top) != 0).cast("int")
-        rise, down = up(rise).bitwiseOR(F.lit(1).cast("long")), eq.bitwiseOR(minus)
-        return F.struct(up(fall).bitwiseOR(F.bitwise_not(down.bitwiseOR(rise))).bitwiseAND(full).alias("plus"),
-                        rise.bitwiseAND(down).bitwiseAND(full).alias("minus"), score.alias("score"))
-
-    start = F.struct(full.alias("plus"), F.lit(0).cast("long").alias("minus"), size.alias("score"))
-    columns = F.transform(F.sequence(F.lit(1), F.length(text)), equal)
-    return F.when(size == 0, F.length(text)).when(F.length(text) == 0, size).otherwise(
-        F.aggregate(columns, start, column, lambda s: s["score"]))
-
-
-def _near_lines(lines: DataFrame) -> DataFrame:
-    """``(doc, no, near)``: for distinct lines, the first earlier line that is one edit away."""
-    partner = F.explode(F.array(F.lit(False), F.lit(True))).alias("longer")
-    narrow = lines.select(*PLACE, "line", partner).withColumn("short", F.length("line") - F.col("longer").cast("int"))
-    halves = narrow.select(*PLACE, "longer", "short", F.explode(_segments(F.col("line"), F.col("short"), F.lit(0))).alias("s"))
-    met = stored(_met(halves.select(*PLACE, "longer", "short", "s.*")), "shared-segments")
-    small = broadcast_allowed(met, met.count())
-    rows = lines.select(*PLACE, "line").join(F.broadcast(met) if small else met, PLACE)
-    rows = stored(rows.withColumns(_remainder(F.col("line"))).drop("line", "first"), "remainders")
-    ready = None
-    while not rows.isEmpty():
-        done = (F.col("short") <= 1) | (F.col("short") <= SHORT) & (F.col("size") <= CROWD)
-        ready = rows.where(done) if ready is None else ready.unionByName(rows.where(done))
-        cut = rows.where(~done).select(*PLACE, "longer", "short", "rest", F.explode(
-            _segments(F.col("rest"), F.col("short"), F.col("bucket"))).alias("s"))
-        cut = _met(cut.select(*PLACE, "longer", "short", "rest", "s.*"))
-        rows = stored(cut.withColumns(_remainder(F.col("rest"))).drop("first"), "remainders")
-    if ready is None:
-        return lines.limit(0).select(*PLACE, F.struct(*PLACE).alias("near"))
-    one = ready.where(~F.col("longer")).select("bucket", F.struct(*PLACE).alias("a"), F.col("rest").alias("p"))
-    other = ready.select("bucket", F.struct(*PLACE).alias("b"), F.col("rest").alias("t"), "longer")
-    pairs = one.join(other, "bucket").where((F.col("longer") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b")))
-    pairs = pairs.where(edit_distance(F.col("p"), F.col("t")) <= 1)
-    return (pairs.select(F.greatest("a", "b").alias("late"), F.least("a", "b").alias("early"))
-            .groupBy("late").agg(F.min("early").alias("near")).select("late.*", "near"))
-
-
-def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = 20,
+                   edits: int = 3) -> DataFrame:
     """``(id, line_no, kept_id, kept_line_no, edits)`` for every line that repeats an earlier one.
 
     Earlier means a smaller id, or an earlier line of the same document. ``edits`` is
-    0 for an equal line - the first such is named - and 1 for one that differs by one character; white
+    0 for an equal line - the first such is named. Otherwise the first line that
+    differs by at most the given ``edits`` is named, with the characters inserted, deleted or changed; white
     space at line ends does not count. A line may be named that itself repeats a
     still earlier one. Lines are numbered from 0.
 
@@ -131,15 +96,15 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
     lines = text_lines(docs, id, text)
     distinct = stored(lines.groupBy("hash", "check").agg(F.min(F.struct(*PLACE)).alias("place"), F.any_value("line").alias("line"))
                       .select("hash", "check", "place.*", "line"), "distinct-lines")
-    near = _near_lines(distinct.where(F.length("line") >= min_chars))
+    near = _near_lines(distinct.where(F.length("line") >= min_chars), edits)
     classes = distinct.drop("line").join(near, PLACE, "left").select(
         "hash", "check", F.struct(*PLACE).alias("first"), "near")
     found = lines.select(*PLACE, "hash", "check").join(classes, ["hash", "check"])
     copied = F.struct(*PLACE) != F.col("first")
-    kept = F.when(copied, F.col("first")).otherwise(F.col("near"))
+    kept = F.when(copied, F.col("first")).otherwise(F.col("near.place"))
     return found.where(copied | F.col("near").isNotNull()).select(
         F.col("doc").alias(id), F.col("no").alias("line_no"), kept["doc"].alias("kept_id"), kept["no"].alias("kept_line_no"),
-        F.when(copied, 0).otherwise(1).alias("edits"))
+        F.when(copied, 0).otherwise(F.col("near.edits")).alias("edits"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from corpus_pipeline import STAGES
 from paddock.llm.benchmark_leaks import find_leaks, last_sentence
 from paddock.llm.line_copies import repeated_lines, without_lines
@@ -60,24 +62,26 @@ def _distance(a, b):
     return row[-1]
 
 
-def test_repeated_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("edits", [1, 3])
+def test_repeated_lines_match_all_pairs(spark, edits):
     rng = random.Random(4)
     bases = ["".join(rng.choices("abcdé ", k=n)).strip() for n in (20, 21, 45, 90) for _ in range(4)]
     lines = []
     for _ in range(420):
         line = list(rng.choice(bases))
-        for _ in range(rng.choice([0, 1, 1, 2])):
+        for _ in range(rng.choice([0, 1, 1, 2] if edits == 1 else [0, 1, 2, 3, 4])):
             at = rng.randrange(len(line))
             line[at : at + rng.choice([0, 1])] = rng.choice(["", "x", "é"])
         lines.append("".join(line).strip())
     docs = spark.createDataFrame([(i, "\n".join(lines[i * 7 : i * 7 + 7]), 1) for i in range(60)] + [(99, None, 1), (None, "x" * 30, 1)],
                                  "doc_id long, text string, line int")
-    found = repeated_lines(docs, min_chars=18)
+    found = repeated_lines(docs, min_chars=18, edits=edits)
     expected = {}
     for i, line in enumerate(lines):
-        near = [_distance(line, x) for x in lines[:i] if x == line or min(len(x), len(line)) >= 18 and abs(len(x) - len(line)) < 2]
-        if line and near and min(near) <= 1:
-            expected[i // 7, i % 7] = min(near)
+        near = [_distance(line, x) for x in lines[:i] if x == line or min(len(x), len(line)) >= 18 and abs(len(x) - len(line)) <= edits]
+        if line and near and min(near) <= edits:
+            # An equal line is named before all others, then the first one near enough.
+            expected[i // 7, i % 7] = 0 if 0 in near else next(n for n in near if n <= edits)
     assert {(r.doc_id, r.line_no): r.edits for r in found.collect()} == expected
     left = {r.doc_id: r.text for r in without_lines(docs.where("doc_id is not null"), found).collect()}
     assert left[99] is None
