@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.config import broadcast_allowed
 from paddock.joining import join_small
 from paddock.llm.common import stored, table
+from paddock.llm.near_copies import near_copies
 
 SHARD_ROWS = 20_000
 
@@ -110,6 +112,15 @@ def word_count(text: Column) -> Column:
 
 
 def packed_documents(spark: SparkSession, root: str, capacity: int = 2048) -> DataFrame:
-    """Training sequences of ``capacity`` words from all documents, equal texts apart and sources mixed."""
+    """Training sequences of ``capacity`` words from all documents, near copies apart and sources mixed.
+
+    Texts without a word have no near copies; equal ones are still kept apart.
+    """
     docs = table(spark, root, "documents")
-    return pack_documents(docs, word_count(F.col("text")), F.col("source"), F.xxhash64("text"), capacity=capacity)
+    # An id may be repeated with another text, which has copies of its own.
+    row = F.xxhash64("doc_id", "text").alias("row")
+    classes = stored(near_copies(docs.select(row, "text"), id="row").select("row", "class_id").distinct(), "copy-classes")
+    small = broadcast_allowed(classes, classes.count())
+    narrow = docs.select("doc_id", "source", row, word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("same_text"))
+    known = narrow.join(F.broadcast(classes) if small else classes, "row", "left")
+    return pack_documents(known, F.col("words"), F.col("source"), F.coalesce("class_id", "same_text"), capacity=capacity)

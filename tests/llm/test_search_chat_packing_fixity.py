@@ -5,7 +5,7 @@ import random
 from paddock.llm.chat import PART_TYPE, chat_digests, format_chats, learnt_text, parse_chat
 from paddock.llm.fixity import audit
 from paddock.llm.nearest import fixed_point, top_k
-from paddock.llm.packing import pack_documents
+from paddock.llm.packing import pack_documents, packed_documents
 from pyspark.sql import functions as F
 
 
@@ -65,6 +65,16 @@ def test_packing_keeps_every_word_and_copies_apart(spark):
     assert pack_documents(docs.where("false"), F.col("size"), F.col("source"), F.col("copy")).count() == 0
 
 
+def test_packing_keeps_near_copies_apart(spark, scratch):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), "-- --", "-- --", " ".join(reversed(words))]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    held = {r.doc_id: r.bin_id for r in packed_documents(spark, scratch).collect()}
+    assert len(held) == 5 and len(set(held.values())) == 2
+    assert held[0] != held[1] and held[2] != held[3]
+
+
 def test_audit_finds_every_damaged_record(spark):
     rows = [("a" if i < 700 else "b", i * 5000, bytes([i % 256]) * 9) for i in range(1000)] + [("c", 0, None), (None, 0, b"x")]
     table = lambda x: spark.createDataFrame(x, "archive string, offset long, content binary")
