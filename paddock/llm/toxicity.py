@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.common import flat_words, lower, table, text_slices
+from paddock.config import broadcast_allowed
+from paddock.llm.common import flat_words, lower, stored, table, text_slices
 
 BUCKETS = 1 << 16
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 SIZE = 8
 DECISION = 0.3
+# Bins that a unit of the logit is cut into when thresholds are set.
+BINS = 50
 
 
 def _starts_nonempty(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,57 +143,66 @@ def _train(words: np.ndarray, starts: np.ndarray, toxic: np.ndarray, epochs: int
     return net
 
 
-def _in_parts(function, words: np.ndarray, starts: np.ndarray, documents: int = 200) -> np.ndarray:
-    """``function(words, starts)`` of all documents, some at a time to bound memory."""
-    cuts = range(0, len(starts) - 1, documents)
-    parts = [starts[k : k + documents + 1] for k in cuts]
-    return np.concatenate([function(words[p[0] : p[-1]], p - p[0]) for p in parts])
+def _best_threshold(bins: pd.DataFrame) -> float:
+    """The cut with the best F1, halfway between the bins of scores around it."""
+    bins = bins.groupby("bin")[["n", "toxic"]].sum().sort_index(ascending=False)
+    f1 = 2 * bins["toxic"].cumsum() / (bins["n"].cumsum() + bins["toxic"].sum())
+    best = int(f1.to_numpy().argmax())
+    after = bins.index[best + 1] if best + 1 < len(bins) else bins.index[best] - BINS
+    return float((bins.index[best] + after + 1) / 2 / BINS)
 
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the best F1, halfway between the two values around it."""
-    order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
-    best = int(f1.argmax())
-    after = logits[order[best + 1]] if best + 1 < len(order) else logits[order[best]] - 1
-    return float((logits[order[best]] + after) / 2)
+def _calibrate(net: TextCnn, rows: DataFrame) -> np.ndarray:
+    """A threshold for each language from the scores of ``rows`` (``text`` and ``toxic``), counted in bins on Spark."""
+    shared = rows.sparkSession.sparkContext.broadcast(net)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, starts = flat_words(batch.column("text"))
+            words %= BUCKETS
+            bins = np.floor(np.clip(shared.value.logits(words, starts), -50, 50) * BINS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shared.value.language(words, starts)), pa.array(bins), batch.column("toxic")],
+                                             names=["language", "bin", "toxic"])
+
+    scored = rows.select("text", "toxic").mapInArrow(score, "language long, bin long, toxic int")
+    bins = scored.groupBy("language", "bin").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
+    common = _best_threshold(bins) if bins["toxic"].sum() >= 5 else 0.0
+    thresholds = np.full(net.languages.shape[1], common)
+    for language, own in bins.groupby("language"):
+        if own["toxic"].sum() >= 20:
+            thresholds[language] = _best_threshold(own)
+    return thresholds
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: str = "lang", id: str = "doc_id",
-                   epochs: int = 6, batch: int = 64, seed: int = 7) -> TextCnn:
-    """Train on all rows of ``labelled``, which the caller bounds: they are read on the driver, as word hashes.
+                   epochs: int = 6, batch: int = 64, seed: int = 7, fitted_rows: int = 8000) -> TextCnn:
+    """Train on up to ``fitted_rows`` rows of ``labelled``, and set the thresholds by all others.
 
-    Rows with a null label are skipped. A fifth of the rows is kept from training
-    to set the thresholds; a language with fewer than 20 toxic rows there shares the common one.
+    The rows to train on, four fifths of all at most, are read on the driver as word hashes; the others are
+    scored on Spark. Rows with a null label are skipped. A language with fewer
+    than 20 toxic rows among the others shares the common threshold.
     """
-    rows = labelled.where(F.col(toxic).isNotNull()).select(
+    known = labelled.where(F.col(toxic).isNotNull()).select(
         lower(F.col(text)).alias("text"), F.col(toxic).cast("int").alias("toxic"),
-        F.coalesce(lang, F.lit("")).alias("lang"), F.xxhash64(F.col(id)).alias("order")).toArrow()
-    rows = rows.sort_by("order").combine_chunks()
-    if not rows.num_rows:
+        F.coalesce(lang, F.lit("")).alias("lang"), F.xxhash64(F.col(id)).alias("order"))
+    fitted = min(fitted_rows, max(1, known.count() * 4 // 5))
+    last = known.select("order").orderBy("order").limit(fitted).agg(F.max("order")).first()[0]
+    if last is None:
         return _warm_start(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64), np.random.default_rng(seed))
-    column = rows.column("text").chunk(0) if rows.column("text").num_chunks else pa.array([], pa.string())
-    words, starts = flat_words(column)
+    # Rows that repeat an id could exceed the number.
+    rows = known.where(F.col("order") <= last).limit(fitted).toArrow().sort_by("order").combine_chunks()
+    words, starts = flat_words(rows.column("text").chunk(0))
     words = (words % BUCKETS).astype(np.int32)
     labels, names = rows.column("toxic").to_numpy(), rows.column("lang").to_pandas()
-    del rows, column
-    cut = max(1, len(labels) * 4 // 5)
-    net = _train(words[: starts[cut]], starts[: cut + 1], labels[:cut], epochs, batch, seed)
+    del rows
+    net = _train(words, starts, labels, epochs, batch, seed)
 
-    known = sorted(set(names))
-    counts = np.full((BUCKETS, len(known)), 0.1)
+    languages = sorted(set(names))
+    counts = np.full((BUCKETS, len(languages)), 0.1)
     for name, start, end in zip(names, starts[:-1], starts[1:]):
-        np.add.at(counts, (words[start:end], known.index(name)), 1)
+        np.add.at(counts, (words[start:end], languages.index(name)), 1)
     net.languages = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    logits, guessed = _in_parts(net.logits, words, starts), _in_parts(net.language, words, starts)
-    kept = np.arange(len(labels)) >= cut
-    common = _best_threshold(logits[kept], labels[kept]) if labels[kept].sum() >= 5 else 0.0
-    net.thresholds = np.full(len(known), common)
-    for i in range(len(known)):
-        own = kept & (guessed == i)
-        if labels[own].sum() >= 20:
-            net.thresholds[i] = _best_threshold(logits[own], labels[own])
+    net.thresholds = _calibrate(net, known.where(F.col("order") > last))
     return net
 
 
@@ -219,9 +231,10 @@ def held_out_quarter(doc_id: Column | str) -> Column:
 
 
 def document_toxicity(spark: SparkSession, root: str, labelled_rows: int = 8000) -> DataFrame:
-    """Toxicity of every document, learnt from at most ``labelled_rows`` labels that are not held out."""
+    """Toxicity of every document, fitted to at most ``labelled_rows`` labels and calibrated by all others that are not held out."""
     docs = table(spark, root, "documents")
     labels = table(spark, root, "labels").where(~held_out_quarter("doc_id") & F.col("toxic").isNotNull())
-    chosen = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
-    net = learn_toxicity(docs.join(F.broadcast(chosen), "doc_id"))
+    labels = stored(labels.select("doc_id", "toxic"), "labels")
+    small = broadcast_allowed(labels, labels.count())
+    net = learn_toxicity(docs.join(F.broadcast(labels) if small else labels, "doc_id"), fitted_rows=labelled_rows)
     return score_toxicity(docs, net).select("doc_id", held_out_quarter("doc_id").alias("held_out"), "score", "predicted")

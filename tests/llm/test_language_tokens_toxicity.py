@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.language import identify_language, learn_languages
 from paddock.llm.tokens import count_tokens
-from paddock.llm.toxicity import learn_toxicity, score_toxicity
+from paddock.llm.toxicity import document_toxicity, learn_toxicity, score_toxicity
 
 SYLLABLES = {"xa": ["ka", "lo", "mi"], "xb": ["tre", "sch", "un"]}
 
@@ -67,3 +67,21 @@ def test_toxicity_separates_unseen_texts(spark):
     assert right > 0.97
     assert found[-1].score == found[-2].score and found[-1].predicted == 0
     assert score_toxicity(docs.where(F.lit(False)), net).count() == 0
+
+
+def test_toxicity_thresholds_use_all_labels(spark, scratch, monkeypatch):
+    # "vrok" stands for an insult; in one language it is also said without harm.
+    rng = random.Random(3)
+    rows = []
+    for i in range(1600):
+        lang, bad = ("xa", "xb")[i % 2], i % 10 < 2
+        said = ["vrok"] * (bad or lang == "xb" and rng.random() < 0.2)
+        rows.append((i, " ".join([_sentence(rng, lang, 20), *said]), int(bad), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    docs.drop("toxic").write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    nets = []
+    monkeypatch.setattr("paddock.llm.toxicity.score_toxicity", lambda docs, net: nets.append(net) or score_toxicity(docs, net))
+    document_toxicity(spark, scratch, labelled_rows=300)
+    # The 300 rows alone have too few toxic ones of either language for a threshold of its own.
+    assert len(set(nets[0].thresholds)) == 2
