@@ -154,7 +154,7 @@ def mark_copies(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     offered = settled.where("bound is not null").select("bound")
     every = max(1, offered.count() // (BOUNDS_PER_RANGE * ranges))
     bounds = sorted(r[0] for r in offered.where(F.monotonically_increasing_id() % every == 0).collect())
-    bounds = sorted(set(bounds[:: max(1, len(bounds) // ranges)]))[: ranges - 1]
+    bounds = sorted({bounds[i * len(bounds) // ranges] for i in range(1, ranges)}) if bounds else []
     at = F.lit(0)
     if bounds:
         # The number of bounds up to the text, by halving.
