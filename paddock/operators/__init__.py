@@ -18,9 +18,11 @@ from paddock.operators.filters import filter_events, filter_rows, filter_teams,
 from paddock.operators.join import join_view
 from paddock.operators.leaders import event_leaders
 from paddock.operators.normalize import normalize, normalize_columns, normalize_pct_gap, normalize_zscore
+from paddock.operators.place import placed, values_below
 from paddock.operators.rank import ranked
 from paddock.operators.sequence import previous_row_delta, year_delta
 from paddock.operators.sort import sort_numeric
+from paddock.operators.strength import team_strength
 from paddock.operators.weakness import team_weakness
 
 __all__ = [
@@ -40,10 +42,13 @@ __all__ = [
     "normalize_columns",
     "normalize_pct_gap",
     "normalize_zscore",
+    "placed",
     "previous_row_delta",
     "ranked",
     "select_columns",
     "sort_numeric",
+    "team_strength",
     "team_weakness",
+    "values_below",
     "year_delta",
 ]

@@ -4,7 +4,7 @@ on the sf0.01 tables and on the small tables with nulls and repeated rows."""
 import pytest
 
 from compare import duckdb_rows, same_multiset, spark_rows
-from paddock.plans import documents, events, quality, request, standings, views
+from paddock.plans import documents, events, quality, races, request, results, standings, teams, views
 
 PAIRS = {
     "season_standings_zscore": (standings.season_standings_zscore, standings.SEASON_STANDINGS_ZSCORE_SQL),
@@ -46,6 +46,13 @@ PAIRS = {
     "team_podiums": (standings.team_podiums, standings.TEAM_PODIUMS_SQL),
     "text_in_number_columns": (quality.text_in_number_columns, quality.TEXT_IN_NUMBER_COLUMNS_SQL),
     "season_leaders_request": (request.season_leaders_request, request.SEASON_LEADERS_REQUEST_SQL),
+    "standings_typed_load": (results.standings_typed_load, results.STANDINGS_TYPED_LOAD_SQL),
+    "score_reconciliation": (results.score_reconciliation, results.SCORE_RECONCILIATION_SQL),
+    "season_car_facts": (results.season_car_facts, results.SEASON_CAR_FACTS_SQL),
+    "endurance_running_order": (races.endurance_running_order, races.ENDURANCE_RUNNING_ORDER_SQL),
+    "places_lost_to_cones": (races.places_lost_to_cones, races.PLACES_LOST_TO_CONES_SQL),
+    "team_name_links": (teams.team_name_links, teams.TEAM_NAME_LINKS_SQL),
+    "country_code_groups": (teams.country_code_groups, teams.COUNTRY_CODE_GROUPS_SQL),
     "page_header_styles": (documents.page_header_styles, documents.PAGE_HEADER_STYLES_SQL),
     "cleaned_page_cells": (documents.cleaned_page_cells, documents.CLEANED_PAGE_CELLS_SQL),
     "place_cells": (documents.place_cells, documents.PLACE_CELLS_SQL),
