@@ -5,7 +5,7 @@ from paddock.ingest.job import RAW_PAGES_SCHEMA, ingest_pages, read_pages
 from paddock.ingest.pages import (
     classify,
     classify_pages,
-    drop_ragged,
+    even_rows,
     first_tables,
     header_style,
     ingest_report,
@@ -25,7 +25,7 @@ __all__ = [
     "classify_pages",
     "clean_page_cells",
     "document_years",
-    "drop_ragged",
+    "even_rows",
     "exploded_cells",
     "first_tables",
     "header_style",

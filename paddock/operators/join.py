@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from paddock.config import shuffle_partitions
+from paddock.config import broadcast_allowed, materialize, shuffle_partitions
 from paddock.operators.common import require_columns, temp_name
 from paddock.sources.tables import Source
 
@@ -53,6 +53,8 @@ def salted_left_join(
         return {k: min(parts, math.ceil(n / max(1, total * share))) for k, n in hot}
 
     of_left, of_right = salts(left), salts(right)
+    # Salts come from the rows' positions, which a retried task may find changed after a shuffle; written rows keep theirs.
+    left, right = (materialize(df) if hot else df for df, hot in ((left, of_left), (right, of_right)))
     n_left, n_right, i, j = (temp_name(t) for t in ("nleft", "nright", "i", "j"))
     schema = left.select(*keys).schema.add(n_left, IntegerType()).add(n_right, IntegerType())
     tags = F.broadcast(spark.createDataFrame(
@@ -86,9 +88,9 @@ def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "
     The key is matched by value only - joining on ``Team`` pairs a row with
     that team's profile rows of every season in the source, so rows multiply.
     A null key matches nothing. Right columns whose names clash get
-    ``suffix``; the key appears once. Keys holding a large share of the rows
-    are salted (see :func:`salted_left_join`); Spark chooses broadcast or a
-    shuffled join for the rest from measured sizes.
+    ``suffix``; the key appears once. The right side is counted and, if small
+    enough, broadcast, which no hot key can slow down. Otherwise keys holding
+    a large share of the rows are salted (see :func:`salted_left_join`).
     """
     right = source.view(view)
     require_columns(df, on)
@@ -105,5 +107,9 @@ def join_view(df: DataFrame, source: Source, view: str, on: str, suffix: str = "
                 raise ValueError(f"cannot rename clashing column {c!r}: {new!r} is taken")
         renamed.append(F.col(c).alias(new))
         right_names.append(new)
-    joined = salted_left_join(df, right.select(*renamed), [on])
+    right = right.select(*renamed)
+    if broadcast_allowed(right, right.count()):
+        joined = df.join(F.broadcast(right), on, "left")
+    else:
+        joined = salted_left_join(df, right, [on])
     return joined.select(*df.columns, *right_names)

@@ -11,10 +11,9 @@ from paddock.config import materialize, scratch_folder
 from paddock.functions import PLACEHOLDERS
 from paddock.ingest import (
     classify,
-    classify_pages,
     clean_page_cells,
     document_years,
-    drop_ragged,
+    even_rows,
     first_tables,
     header_style,
     ingest_pages,
@@ -163,12 +162,13 @@ def classified_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def classified_page_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data rows of classified pages, header and empty rows dropped."""
-    return page_rows(classify_pages(read_pages(spark, root)))
+    return page_rows(read_pages(spark, root)).select("path", "competition", "page_no", "event", "row_idx", "cells")
 
 
 def even_page_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data rows as wide as the first data row of their document and event."""
-    return drop_ragged(page_rows(classify_pages(read_pages(spark, root))))
+    rows = even_rows(read_pages(spark, root))
+    return rows.select("path", "competition", "page_no", "event", "row_idx", "cells", "width")
 
 
 def named_page_rows(spark: SparkSession, root: str) -> DataFrame:
