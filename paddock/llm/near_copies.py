@@ -3,7 +3,8 @@
 Texts with the same shingles are one class. Classes carry a MinHash sketch. At
 each node of a random tree a class follows the sketch positions chosen there into
 the child named by its value, so only classes that share sampled shingles stay
-together. Small buckets are compared directly; large ones are split again. The
+together. Small buckets are compared directly. In large ones, classes near the first
+one are linked to it and leave, and the others are split again. The
 tree is repeated with other choices until the target recall is reached.
 
 What this finds only has to connect: candidates form loose clusters, and within
@@ -29,8 +30,10 @@ from paddock.llm.components import connected_groups
 POSITIONS = 64
 SHINGLE_WORDS = 5
 # A bucket up to this size is compared directly.
-SMALL_BUCKET = 200
+SMALL_BUCKET = 500
 DEEPEST = 5
+# Levels after which few buckets are still large.
+USUAL_DEPTH = 2
 # Classes compared at once within a cluster.
 BLOCK = 256
 SKETCH = "id long, content binary, n int, sketch binary"
@@ -144,30 +147,77 @@ def _compare_buckets(loose: float, tight: float):
     return compare
 
 
+def _leave_pivots(near: float, close: float):
+    """Compare each row with the pivot of its large bucket: ``linked`` if their sketches are alike by ``near``, and
+    ``stays`` unless they are so by ``close``."""
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            own, pivot = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, POSITIONS) for c in ("sketch", "pivot_sketch"))
+            alike = (own == pivot).mean(axis=1)
+            same = (frame["id"] == frame["pivot"]).to_numpy()
+            yield frame[["node", "id", "sketch", "pivot"]].assign(linked=(alike >= near) & ~same, stays=(alike < close) | same)
+
+    return compare
+
+
+def _survival(levels: int) -> float:
+    """The chance that a pair at the threshold is still together after so many levels: it takes one common path on average."""
+    chance = 1.0
+    for _ in range(levels):
+        chance = 1 - math.exp(-chance)
+    return chance
+
+
+def _runs(recall: float, levels: int) -> int:
+    return math.ceil(math.log(1 - recall) / math.log(1 - _survival(levels)))
+
+
 def _candidates(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Links ``(a, b)`` between classes that met in a bucket and have similar sketches."""
-    # A pair at the threshold survives two levels of the tree with probability 0.47.
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - 0.47))
+    """Links ``(a, b)`` between classes that met in a bucket and have similar sketches.
+
+    The runs are enough for a pair that meets within :data:`USUAL_DEPTH` levels. Classes whose buckets are still large then
+    are run again among themselves, as often as a pair needs to get to the deepest level together.
+    """
+    usual, deep = _runs(recall, USUAL_DEPTH), _runs(recall, DEEPEST)
+    links, crowded = _descend_all(classes, similarity, 1, usual)
+    if crowded is not None:
+        again = classes.join(stored(crowded.select("id").distinct(), "crowded-classes"), "id", "left_semi")
+        links = links.unionAll(_descend_all(again, similarity, usual + 1, deep)[0])
+    return links
+
+
+def _descend_all(classes: DataFrame, similarity: float, first_run: int, last_run: int) -> tuple[DataFrame, DataFrame | None]:
+    """The links found in some runs, and the rows left in large buckets at :data:`USUAL_DEPTH`, if there are any."""
     step = _descend(similarity)
     fields = "node long, id long, sketch binary"
-    rows = classes.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("node"), "id", "sketch")
+    runs = F.sequence(F.lit(first_run).cast("long"), F.lit(last_run).cast("long"))
+    rows = classes.select(F.explode(runs).alias("node"), "id", "sketch")
     distance = 1 - similarity
-    links, level = [], 0
+    links, level, crowded = [], 0, None
     while True:
         rows = stored(rows.mapInPandas(step, fields), "paths")
         level += 1
-        large = stored(rows.groupBy("node").count().where(F.col("count") > SMALL_BUCKET).select("node"), "large-buckets")
+        buckets = rows.groupBy("node").agg(F.count("*").alias("count"), F.min("id").alias("pivot"))
+        large = stored(buckets.where(F.col("count") > SMALL_BUCKET).select("node", "pivot"), "large-buckets")
         last = level == DEEPEST or large.isEmpty()
         small = rows if last else rows.join(large, "node", "left_anti")
         links.append(stored(small.repartition("node").sortWithinPartitions("node", "id").mapInPandas(
             _compare_buckets(1 - 2 * distance, 1 - distance / 2), "a long, b long").distinct(), "candidates"))
         if last:
             break
-        rows = rows.join(large, "node", "left_semi")
+        # What is similar to a row near the pivot is at most twice as far from the pivot, so such rows can leave once
+        # all that is so near is linked to the pivot. Sketches are off by up to a tenth.
+        pivots = large.join(classes.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
+        met = stored(rows.join(pivots, "node").mapInPandas(_leave_pivots(0.9 - 2 * distance, similarity),
+                                                           f"{fields}, pivot long, linked boolean, stays boolean"), "near-pivots")
+        links.append(met.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+        rows = met.where("stays").select("node", "id", "sketch")
+        crowded = rows if level == USUAL_DEPTH else crowded
     out = links[0]
     for more in links[1:]:
         out = out.unionAll(more)
-    return out
+    return out, crowded
 
 
 def _incidence(sets: list[np.ndarray], names: np.ndarray) -> np.ndarray:
@@ -230,6 +280,31 @@ def _shingle_sets(size: int):
     return build
 
 
+def _texts(docs: DataFrame, id: str, text: str) -> DataFrame:
+    return docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
+
+
+def _classes(texts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Every text's sketch, and one row per class of texts with the same shingles."""
+    sketched = stored(texts.select("id", lower(F.col("text")).alias("text")).mapInArrow(_sketches(size), SKETCH), "sketches")
+    return sketched, stored(sketched.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
+                                                            F.first("sketch").alias("sketch")), "classes")
+
+
+def similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, recall: float = 0.99,
+                  size: int = SHINGLE_WORDS) -> DataFrame:
+    """``(id, group_id)`` for every document with a word: groups that hold all near copies, judged by sketches alone.
+
+    Texts are read once and no pair is compared exactly, so a group may also hold texts that are somewhat less similar than
+    ``similarity``. For keeping near copies apart that is enough; :func:`near_copies` tells exactly which texts are near copies.
+    Nulls, ids and repeated rows are treated as there.
+    """
+    sketched, classes = _classes(_texts(docs, id, text), size)
+    groups = connected_groups(_candidates(classes, similarity, recall))
+    named = classes.select("content", "id").join(groups, "id", "left").select("content", F.coalesce("root", "id").alias("group_id"))
+    return sketched.select(F.col("id").alias(id), "content").join(named, "content").drop("content")
+
+
 def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, recall: float = 0.99,
                 size: int = SHINGLE_WORDS) -> DataFrame:
     """``(id, class_id, n_copies, n_links)`` for every document with a word.
@@ -243,11 +318,8 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similar
     without a word or id are left out; repeated rows are copies of each other.
     ``recall`` is the least chance that the join meets a pair at the threshold.
     """
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    sketched = stored(texts.select("id", lower(F.col("text")).alias("text")).mapInArrow(_sketches(size), SKETCH), "sketches")
-    classes = stored(sketched.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
-                                                     F.first("sketch").alias("sketch")), "classes")
-
+    texts = _texts(docs, id, text)
+    sketched, classes = _classes(texts, size)
     clusters = connected_groups(_candidates(classes, similarity, recall))
     blocks = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = stored(clusters.join(blocks, "root").join(classes.select("id", "copies"), "id"), "cluster-members")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from paddock.config import broadcast_allowed
 from paddock.joining import join_small
 from paddock.llm.common import stored, table
-from paddock.llm.near_copies import near_copies
+from paddock.llm.near_copies import similar_texts
 
 SHARD_ROWS = 20_000
 
@@ -119,8 +119,8 @@ def packed_documents(spark: SparkSession, root: str, capacity: int = 2048) -> Da
     docs = table(spark, root, "documents")
     # An id may be repeated with another text, which has copies of its own.
     row = F.xxhash64("doc_id", "text").alias("row")
-    classes = stored(near_copies(docs.select(row, "text"), id="row").select("row", "class_id").distinct(), "copy-classes")
+    classes = stored(similar_texts(docs.select(row, "text"), id="row").distinct(), "copy-classes")
     small = broadcast_allowed(classes, classes.count())
     narrow = docs.select("doc_id", "source", row, word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("same_text"))
     known = narrow.join(F.broadcast(classes) if small else classes, "row", "left")
-    return pack_documents(known, F.col("words"), F.col("source"), F.coalesce("class_id", "same_text"), capacity=capacity)
+    return pack_documents(known, F.col("words"), F.col("source"), F.coalesce("group_id", "same_text"), capacity=capacity)
