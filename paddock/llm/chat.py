@@ -6,9 +6,9 @@ text with the number of tokens it will expand to. A turn reads
 
     <|turn|>role<|says|>content<|end|>
 
-Inside roles and texts a backslash is doubled and ``<|`` becomes ``<\\|``, so no text
-can imitate a marker and ``unescape`` gives it back exactly. Everything here is
-a Spark expression.
+Inside roles, texts and kinds a backslash stands before every backslash and bar, so
+no text can imitate a marker, not even together with its neighbours, and
+``unescape`` gives it back exactly. Everything here is a Spark expression.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ UNIT_TOKENS = {"image": 256, "audio": 25, "document": 512}
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from paddock.llm.common import stored, table
 
-WORD = re.compile(r"[^\W\d_]+")
+# Characters like ½ and ⅷ, which count as word characters but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 
@@ -47,31 +49,31 @@ def _most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
     return counts.withColumn("r", F.row_number().over(order)).where(F.col("r") <= limit).drop("r")
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2000,
-                    words_per_language: int = 50_000, grams_per_language: int = 50_000) -> LanguageModel:
-    """Fit a model on about ``docs_per_language`` documents of each language (all, if fewer), chosen by text hash.
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "doc_id", docs_per_language: int = 2000,
+                    grams_per_language: int = 50_000) -> LanguageModel:
+    """Fit a model on about ``docs_per_language`` documents of each language (all, if fewer), chosen by a hash of the id.
 
-    Rows with a null text or language are skipped; without any labelled row the
+    Every word of these documents is known to the model, and the ``grams_per_language`` most frequent n-grams. Rows with a null text or language are skipped; without any labelled row the
     model knows no language and every prediction is ``und``.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    labelled = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     # One row per language, and the part of its documents to read.
     shares = labelled.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
-    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     counts = stored(chosen.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")),
                     "language-words")
-    frequent = _most_frequent(counts, "word", words_per_language)
-    sized = frequent.select("lang", "n", F.concat(F.lit("^"), "word", F.lit("$")).alias("edged"),
+    sized = counts.select("lang", "n", F.concat(F.lit("^"), "word", F.lit("$")).alias("edged"),
                             F.explode(F.sequence(F.lit(1), F.lit(LONGEST_GRAM))).alias("size")).where("size <= length(edged)")
     placed = sized.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("edged") - F.col("size") + 1)))
-    grams = placed.groupBy("lang", F.substring("edged", F.col("at"), F.col("size")).alias("gram")).agg(F.sum("n").alias("n"))
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    grams = stored(placed.groupBy("lang", F.substring("edged", F.col("at"), F.col("size")).alias("gram")).agg(F.sum("n").alias("n")), "language-grams")
+    total = lambda found: {r["lang"]: r["n"] for r in found.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    totals, gram_totals = total(counts), total(grams)
     languages = sorted(totals)
     return LanguageModel(
         languages,
-        *_log_frequencies(frequent.toPandas(), "word", languages, totals),
-        *_log_frequencies(_most_frequent(grams, "gram", grams_per_language).toPandas(), "gram", languages, totals),
+        *_log_frequencies(counts.toPandas(), "word", languages, totals),
+        *_log_frequencies(_most_frequent(grams, "gram", grams_per_language).toPandas(), "gram", languages, gram_totals),
     )
 
 

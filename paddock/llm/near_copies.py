@@ -30,7 +30,7 @@ from paddock.llm.components import connected_groups
 POSITIONS = 64
 SHINGLE_WORDS = 5
 # A bucket up to this size is compared directly.
-SMALL_BUCKET = 500
+SMALL_BUCKET = 300
 DEEPEST = 5
 # Levels after which few buckets are still large.
 USUAL_DEPTH = 2
@@ -114,6 +114,25 @@ def _groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Data
         yield pd.concat(held)
 
 
+def _take_pairs(frames: Iterator[pd.DataFrame], loose: float, a: list[int], b: list[int]) -> Iterator[pd.DataFrame]:
+    """Link the rows of buckets of two all at once, and pass on the larger buckets. A frame's first and last
+    bucket may go on in other frames and are passed on too."""
+    for frame in frames:
+        if not len(frame):
+            continue
+        node, ids, sketches = (frame[c].to_numpy() for c in ("node", "id", "sketch"))
+        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+        sizes = np.diff(np.concatenate([starts, [len(node)]]))
+        whole = np.ones(len(starts), bool)
+        whole[[0, -1]] = False
+        first = starts[whole & (sizes == 2)]
+        left, right = (np.frombuffer(b"".join(sketches[at]), np.uint16).reshape(-1, POSITIONS) for at in (first, first + 1))
+        near = (left == right).mean(axis=1) >= loose
+        a.extend(ids[first + 1][near].tolist())
+        b.extend(ids[first][near].tolist())
+        yield frame[np.repeat(~whole | (sizes > 2), sizes)]
+
+
 def _compare_buckets(loose: float, tight: float):
     """Link the classes of a bucket whose sketches are alike.
 
@@ -124,7 +143,7 @@ def _compare_buckets(loose: float, tight: float):
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a: list[int] = []
         b: list[int] = []
-        for bucket in _groups(frames, ["node"]):
+        for bucket in _groups(_take_pairs(frames, loose, a, b), ["node"]):
             ids = bucket["id"].to_numpy()
             sketches = np.frombuffer(b"".join(bucket["sketch"]), np.uint16).reshape(-1, POSITIONS)
             left, group = np.arange(len(ids)), np.arange(len(ids))
@@ -141,7 +160,8 @@ def _compare_buckets(loose: float, tight: float):
                 left = left[1:][alike < tight]
             if len(a) > 100_000:
                 yield pd.DataFrame({"a": a, "b": b})
-                a, b = [], []
+                a.clear()
+                b.clear()
         yield pd.DataFrame({"a": pd.Series(a, dtype="int64"), "b": pd.Series(b, dtype="int64")})
 
     return compare
@@ -199,8 +219,11 @@ def _descend_all(classes: DataFrame, similarity: float, first_run: int, last_run
         rows = stored(rows.mapInPandas(step, fields), "paths")
         level += 1
         buckets = rows.groupBy("node").agg(F.count("*").alias("count"), F.min("id").alias("pivot"))
-        large = stored(buckets.where(F.col("count") > SMALL_BUCKET).select("node", "pivot"), "large-buckets")
+        sketches = classes.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
+        large = stored(buckets.where(F.col("count") > SMALL_BUCKET).join(sketches, "pivot").drop("count"), "large-buckets")
         last = level == DEEPEST or large.isEmpty()
+        if not last and broadcast_allowed(large, large.count()):
+            large = F.broadcast(large)
         small = rows if last else rows.join(large, "node", "left_anti")
         links.append(stored(small.repartition("node").sortWithinPartitions("node", "id").mapInPandas(
             _compare_buckets(1 - 2 * distance, 1 - distance / 2), "a long, b long").distinct(), "candidates"))
@@ -208,8 +231,7 @@ def _descend_all(classes: DataFrame, similarity: float, first_run: int, last_run
             break
         # What is similar to a row near the pivot is at most twice as far from the pivot, so such rows can leave once
         # all that is so near is linked to the pivot. Sketches are off by up to a tenth.
-        pivots = large.join(classes.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-        met = stored(rows.join(pivots, "node").mapInPandas(_leave_pivots(0.9 - 2 * distance, similarity),
+        met = stored(rows.join(large, "node").select("node", "id", "sketch", "pivot", "pivot_sketch").mapInPandas(_leave_pivots(0.9 - 2 * distance, similarity),
                                                            f"{fields}, pivot long, linked boolean, stays boolean"), "near-pivots")
         links.append(met.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
         rows = met.where("stays").select("node", "id", "sketch")

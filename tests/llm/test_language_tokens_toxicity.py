@@ -28,6 +28,16 @@ def test_language_of_unseen_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_numerals_are_no_letters_and_copies_are_learnt(spark):
+    rows = [(i, "der Fluss ist sehr breit" if i % 2 else "the river is very wide", "de" if i % 2 else "en") for i in range(6000)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["de", "en"]
+    texts = ["12 ½ ²", "ⅷ", "the river", "breit½"]
+    found = identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und", "und", "en", "de"]
+
+
+
 def test_no_labelled_text_knows_no_language(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = learn_languages(empty)

@@ -1,6 +1,7 @@
 """Vector search, chat format, packing and archive audit. All chats and records are made up."""
 
 import random
+from hashlib import sha256
 
 from paddock.llm.chat import PART_TYPE, chat_digests, format_chats, learnt_text, parse_chat
 from paddock.llm.fixity import audit
@@ -39,6 +40,32 @@ def test_chat_round_trip(spark):
     assert chat_digests(chats).count() == 3 and chat_digests(chats.where("false")).count() == 0
 
 
+def test_no_parts_can_form_a_marker(spark):
+    rng = random.Random(11)
+    piece = lambda: "".join(rng.choices(["<", "|", "\\", ">", "<|", "|>", "<|end|>", "<|says|>", "<|turn|>", "end", "\n", "$1"], k=rng.randrange(5)))
+    rows, expected = [], {}
+    for conv in range(60):
+        turns = []
+        for turn in range(3):
+            role, texts = piece(), [piece() for _ in range(3)]
+            rows.append((conv, turn, role, [("text", t, None, None) for t in texts]))
+            turns.append((role, "".join(texts)))
+        expected[conv] = turns
+    rows.append((99, 0, "user", [("text", "a <", None, None), ("end|>x", None, "u", None), ("text", "|end|> b", None, None)]))
+    done = format_chats(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PART_TYPE}"))
+    back = {r.conv_id: r.turns for r in done.select("conv_id", parse_chat(F.col("formatted")).alias("turns")).collect()}
+    assert len(back.pop(99)) == 1 and {c: [(t.role, t.text) for t in turns] for c, turns in back.items()} == expected
+
+
+def test_digests_equal_those_of_the_texts(spark):
+    rows = [(1, 0, "user", "a|b"), (1, 1, "assistant", "\\é\U0001f600"), (1, 2, "assistant", None), (1, 3, "assistant", "<|end|>")]
+    row = chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    learnt = "".join(r[3] or "" for r in rows[1:])
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (4, len(learnt), digest(learnt))
+    assert row.turns_sha256 == digest("".join(f"{r[2]}\n{r[3] or ''}\n" for r in rows))
+
+
 def test_attachments_become_numbered_placeholders(spark):
     parts = [("text", "see", None, None), ("image", None, "a.png", 2), ("text", "and", None, None), ("audio", None, "b.wav", None), ("odd", None, "c", 9)]
     row = format_chats(spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {PART_TYPE}")).first()
