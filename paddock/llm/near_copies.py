@@ -30,7 +30,7 @@ from paddock.llm.components import connected_groups
 POSITIONS = 64
 SHINGLE_WORDS = 5
 # A bucket up to this size is compared directly.
-SMALL_BUCKET = 300
+SMALL_BUCKET = 500
 DEEPEST = 5
 # Levels after which few buckets are still large.
 USUAL_DEPTH = 2
