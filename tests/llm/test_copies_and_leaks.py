@@ -1,7 +1,9 @@
 """Searches for copies compared with plain versions over all pairs. All texts are made up."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -95,26 +97,53 @@ def test_short_lines_repeat_exactly(spark):
     assert found == [(2, 2, 1, 2, 0), (2, 3, 1, 0, 0)]
 
 
-def test_leaks_match_shingle_overlap(spark):
+def _plain_bm25(docs, items, threshold=0.5):
+    """``{(doc, item): score}`` from scoring every passage of every document against every item."""
+    split = lambda text: re.findall(r"[^\W_]+", (text or "").lower())
+    kept = {i: split(text) for i, text in items.items() if len(split(text)) >= 5}
+    mean = sum(map(len, kept.values())) / len(kept)
+    df = Counter(word for words in kept.values() for word in set(words))
+    found = {}
+    for i, words in kept.items():
+        weights = {w: math.log(1 + (len(kept) - df[w] + 0.5) / (df[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / mean))
+                   for w, n in Counter(words).items()}
+        stride = max(32, 1 << (len(words) - 1).bit_length())
+        question, answer = (split(part) for part in items[i].split(". ")) if ". " in items[i] else (words, [])
+        runs = [{tuple(part[k : k + 5]) for k in range(len(part) - 4)} for part in (question, answer)]
+        if not any(runs):
+            runs = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)}, set()]
+        for d, text in docs.items():
+            held = split(text)
+            for at in range(0, len(held), stride):
+                passage = held[at : at + 2 * stride]
+                score = sum(x for w, x in weights.items() if w in passage) / sum(weights.values())
+                inside = {tuple(passage[k : k + 5]) for k in range(len(passage) - 4)}
+                if score >= threshold and sum(len(r & inside) for r in runs) >= sum(map(len, runs)) / 2:
+                    found[d, i] = max(found.get((d, i), 0), score)
+    return found
+
+
+@pytest.mark.parametrize("per_pass", [10_000, 15])
+def test_leaks_match_plain_bm25_over_all_passages(spark, monkeypatch, per_pass):
+    monkeypatch.setattr("paddock.llm.benchmark_leaks.ITEMS_PER_PASS", per_pass)
     rng = random.Random(5)
-    word = lambda: "".join(rng.choices("abcdef", k=3))
-    items = [" ".join(word() for _ in range(rng.choice([12, 30, 70]))) + ". " + " ".join(word() for _ in range(6)) + "." for _ in range(40)]
+    word = lambda: "".join(rng.choices("abcdef", k=rng.choice([1, 3, 3])))
+    items = [" ".join(word() for _ in range(rng.choice([3, 12, 30, 70]))) + ". " + " ".join(word() for _ in range(rng.choice([3, 6]))) + "."
+             for _ in range(60)]
     docs = []
     for i in range(300):
         words = [word() for _ in range(rng.randint(0, 300))]
         if i % 3 == 0:
             leak = rng.choice(items).split()
             at = rng.randint(0, len(words))
-            words[at:at] = leak[: len(leak) * rng.choice([1, 3]) // 3]
+            words[at:at] = leak[: len(leak) * rng.choice([2, 3, 4, 6]) // 6]
         docs.append((i, " ".join(words), 0.0))
     table = spark.createDataFrame(docs + [(900, None, 0.0)], "doc_id long, text string, score double")
     bench = spark.createDataFrame(list(enumerate([*items, None, "", "too short"])), "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in find_leaks(table, bench, *last_sentence(F.col("text"))).collect()}
-    for d, text, _ in docs:
-        for i, item in enumerate(items):
-            share = len(_shingles(text) & _shingles(item)) / len(_shingles(item))
-            if share > 0.62 or share < 0.45:
-                assert ((d, i) in found) == (share > 0.5), (d, i, share)
+    found = {(r.doc_id, r.item_id): r.score for r in find_leaks(table, bench, *last_sentence(F.col("text"))).collect()}
+    expected = _plain_bm25({d: text for d, text, _ in docs}, dict(enumerate(items)))
+    assert len(expected) > 50
+    assert found == pytest.approx(expected)
     assert find_leaks(table, bench.where("false"), *last_sentence(F.col("text"))).count() == 0
 
 
