@@ -39,6 +39,19 @@ def without_ids(docs: DataFrame, ids: DataFrame, id: str = "doc_id") -> DataFram
     return docs.join(F.broadcast(gone) if small else gone, F.col(id) == F.col("_gone"), "left_anti")
 
 
+def without_repeated_rows(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of those that repeat both id and text. Rows without an id stay.
+
+    Only ids and hashes are shuffled, and of the texts those that repeat.
+    """
+    digests = docs.where(F.col(id).isNotNull()).groupBy(F.col(id).alias("_again"), F.xxhash64(text)).count()
+    twice = stored(digests.where("count > 1").select("_again").distinct(), "repeated-ids")
+    if twice.isEmpty():
+        return docs
+    same = F.col(id) == F.col("_again")
+    return docs.join(twice, same, "left_anti").unionByName(docs.join(twice, same, "left_semi").dropDuplicates([id, text]))
+
+
 def lower(text: Column) -> Column:
     """Lower-case text, empty for null: what ``flat_words`` reads."""
     return F.lower(F.coalesce(text, F.lit("")))

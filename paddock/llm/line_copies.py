@@ -38,19 +38,24 @@ def _probes(edits: int) -> list[tuple[int, int, int]]:
             for shift in range(max(-i, longer - edits + i), min(i, longer + edits - i) + 1)]
 
 
-def _buckets(lines: DataFrame, edits: int) -> DataFrame:
-    """``(doc, no, bucket, own)`` for every segment of a line (``own``) and every part of it that may be another line's segment."""
+def _buckets(lines: DataFrame, edits: int, same_digits: bool) -> DataFrame:
+    """``(doc, no, bucket, own)`` for every segment of a line (``own``) and every part of it that may be another line's segment.
+
+    With ``same_digits``, only lines with the same digits in the same order share buckets.
+    """
+    digits = F.regexp_replace("line", r"\D+", "") if same_digits else F.lit("")
     probes = F.array(*(F.struct(*(F.lit(x).alias(n) for x, n in zip(p, ("i", "longer", "shift")))) for p in _probes(edits)))
-    cut = lines.select(*PLACE, "line", F.length("line").alias("n"), F.explode(probes).alias("p")).select(*PLACE, "line", "n", "p.*")
+    cut = lines.select(*PLACE, "line", F.length("line").alias("n"), digits.alias("digits"))
+    cut = cut.select("*", F.explode(probes).alias("p")).select(*PLACE, "line", "n", "digits", "p.*")
     size = F.col("n") - F.col("longer")
     start, end = (F.floor((F.col("i") + k) * size / (edits + 1)).cast("int") for k in (0, 1))
     part = F.substring("line", start + F.col("shift") + 1, end - start)
-    return cut.select(*PLACE, F.xxhash64(size, "i", part).alias("bucket"), ((F.col("longer") == 0) & (F.col("shift") == 0)).alias("own"))
+    return cut.select(*PLACE, F.xxhash64(size, "i", part, *(["digits"] if same_digits else [])).alias("bucket"), ((F.col("longer") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
-def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
+def _near_lines(lines: DataFrame, edits: int, chars_per_edit: int, same_digits: bool) -> DataFrame:
     """``(doc, no, near)``: for distinct lines, the place of the first earlier line within ``edits``, and its distance."""
-    rows = _buckets(lines, edits)
+    rows = _buckets(lines, edits, same_digits)
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.max("own").alias("owned"))
     shared = stored(sizes.where("size > 1 and owned").select("bucket", "size"), "shared-segments")
     small = broadcast_allowed(shared, shared.count())
@@ -70,6 +75,8 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
             apart = (F.col("i") == F.col("j")) | (early["block"] != late["block"])
             distance = F.levenshtein(early["line"], late["line"], edits)
             near = (early["place"] < late["place"]) & apart & (early["own"] | late["own"]) & (distance >= 0)
+            if chars_per_edit:
+                near = near & (distance * chars_per_edit <= F.least(F.length(early["line"]), F.length(late["line"])))
             return F.when(found.isNotNull(), found).when(near, F.struct(early["place"].alias("place"), distance.alias("edits")))
 
         nothing = F.lit(None).cast(f"struct<place:{place},edits:int>")
@@ -81,7 +88,7 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = 20,
-                   edits: int = 3) -> DataFrame:
+                   edits: int = 3, chars_per_edit: int = 0, same_digits: bool = False) -> DataFrame:
     """``(id, line_no, kept_id, kept_line_no, edits)`` for every line that repeats an earlier one.
 
     Earlier means a smaller id, or an earlier line of the same document. ``edits`` is
@@ -90,13 +97,16 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
     space at line ends does not count. A line may be named that itself repeats a
     still earlier one. Lines are numbered from 0.
 
+    ``chars_per_edit`` allows one edit for so many characters of the shorter line, up to ``edits``. With
+    ``same_digits``, lines that differ in their digits - rows of a table, numbered headings - aren't repeats.
+
     Lines under ``min_chars`` characters are only compared for equality, as an
     edit can make another word of them. Empty lines, null texts and null ids are never reported. Rows that repeat an id are read as one document.
     """
     lines = text_lines(docs, id, text)
     distinct = stored(lines.groupBy("hash", "check").agg(F.min(F.struct(*PLACE)).alias("place"), F.any_value("line").alias("line"))
                       .select("hash", "check", "place.*", "line"), "distinct-lines")
-    near = _near_lines(distinct.where(F.length("line") >= min_chars), edits)
+    near = _near_lines(distinct.where(F.length("line") >= min_chars), edits, chars_per_edit, same_digits)
     classes = distinct.drop("line").join(near, PLACE, "left").select(
         "hash", "check", F.struct(*PLACE).alias("first"), "near")
     found = lines.select(*PLACE, "hash", "check").join(classes, ["hash", "check"])

@@ -120,9 +120,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
 
 
 def fixed_point(vector: Column, scale: int = 256) -> Column:
-    """Components as ``floor(scale * x)``; null if any is null or not finite."""
+    """Components as ``floor(scale * x)``; null if any is null, not finite or so large that an inner product
+    could exceed 64 bits."""
     wide = F.transform(vector, lambda x: x.cast("double"))
-    odd = F.exists(wide, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    largest = F.sqrt(F.lit(2.0**62) / F.size(vector))
+    odd = F.exists(wide, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) * scale > largest))
     return F.when(~odd, F.transform(wide, lambda x: F.floor(x * scale)))
 
 

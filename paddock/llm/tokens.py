@@ -55,6 +55,19 @@ def piece_counts(docs: DataFrame, tokenizer_json: str, text: str = "text", held:
     return distinct.mapInPandas(encode, "token string, n long, pieces long")
 
 
+def most_frequent(pieces: DataFrame, most: int) -> DataFrame:
+    """The rows of the highest frequencies ``n``, ``most`` at most; those of equal or almost equal frequency go in together."""
+    level = F.when(F.col("n") < 1024, F.col("n")).otherwise(1024 + F.floor(8 * F.log2("n")))
+    held, lowest = 0, None
+    # Some 1,500 levels at most, whatever the number of rows.
+    for row in sorted(pieces.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row["level"]
+    return pieces.where(level >= lowest if lowest is not None else F.lit(False))
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "text",
                  frequent: int = 200_000) -> DataFrame:
     """``(id, n_bytes, n_tokens)`` for every document, as encoding its whole text would give.
@@ -67,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text:
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     pieces = stored(piece_counts(docs, tokenizer_json, text), "token-pieces")
-    head = pieces.orderBy(F.desc("n"), "token").limit(frequent).select("token", "pieces").toPandas()
+    head = most_frequent(pieces, frequent).select("token", "pieces").toPandas()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(head["token"], head["pieces"].tolist())))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

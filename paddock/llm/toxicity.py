@@ -236,5 +236,6 @@ def document_toxicity(spark: SparkSession, root: str, labelled_rows: int = 8000)
     labels = table(spark, root, "labels").where(~held_out_quarter("doc_id") & F.col("toxic").isNotNull())
     labels = stored(labels.select("doc_id", "toxic"), "labels")
     small = broadcast_allowed(labels, labels.count())
-    net = learn_toxicity(docs.join(F.broadcast(labels) if small else labels, "doc_id"), fitted_rows=labelled_rows)
+    texts = docs.select("doc_id", "text", "lang")
+    net = learn_toxicity(texts.join(F.broadcast(labels) if small else labels, "doc_id"), fitted_rows=labelled_rows)
     return score_toxicity(docs, net).select("doc_id", held_out_quarter("doc_id").alias("held_out"), "score", "predicted")

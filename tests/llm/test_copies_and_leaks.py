@@ -9,6 +9,7 @@ import pytest
 
 from corpus_pipeline import STAGES
 from paddock.llm.benchmark_leaks import find_leaks, last_sentence
+from paddock.llm.common import without_repeated_rows
 from paddock.llm.line_copies import repeated_lines, without_lines
 from paddock.llm.near_copies import document_near_copies, near_copies
 from pyspark.sql import functions as F
@@ -97,6 +98,24 @@ def test_short_lines_repeat_exactly(spark):
     assert found == [(2, 2, 1, 2, 0), (2, 3, 1, 0, 0)]
 
 
+def test_numbered_lines_are_not_repeats(spark):
+    # Made-up lines: rows of a list, a longer line with one letter changed, and a short one.
+    lines = [f"Row {i:03} of the price list: {31 + i}.00" for i in range(30)]
+    lines += ["The hall opens at nine and closes late.", "The hall opens at nine and closes date.", "Twenty letters in row", "Twenty lettres in row"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = repeated_lines(docs, chars_per_edit=20, same_digits=True)
+    assert [tuple(r) for r in found.collect()] == [(31, 0, 30, 0, 1)]
+    cut = STAGES[1][1](spark, docs.withColumn("n_chars", F.length("text")), "")
+    assert {r.doc_id for r in cut.collect()} == {*range(34)} - {31}
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "a", {"k": 1}), (1, "a", {"k": 1}), (1, "b", None), (2, None, None), (2, None, None), (None, "a", None), (None, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra map<string,int>")
+    found = [(r.doc_id, r.text) for r in without_repeated_rows(docs).collect()]
+    assert Counter(found) == {(1, "a"): 1, (1, "b"): 1, (2, None): 1, (None, "a"): 2}
+
+
 def _plain_bm25(docs, items, threshold=0.5):
     """``{(doc, item): score}`` from scoring every passage of every document against every item."""
     split = lambda text: re.findall(r"[^\W_]+", (text or "").lower())

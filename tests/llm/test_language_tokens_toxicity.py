@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from paddock.llm.language import identify_language, learn_languages
-from paddock.llm.tokens import count_tokens
+from paddock.llm.tokens import count_tokens, most_frequent
 from paddock.llm.toxicity import document_toxicity, learn_toxicity, score_toxicity
 
 SYLLABLES = {"xa": ["ka", "lo", "mi"], "xb": ["tre", "sch", "un"]}
@@ -60,6 +60,12 @@ def test_token_counts_equal_the_library(spark, sf001):
     assert found == {i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False))) for i, t in texts}
 
 
+def test_most_frequent_rows_stay_within_the_bound(spark):
+    rows = spark.createDataFrame([(n,) for n in [1] * 50 + [2] * 20 + [7] * 5 + [5000, 5001, 10**12]], "n long")
+    for most, kept in ((100, 78), (77, 28), (27, 8), (2, 1), (0, 0)):
+        assert most_frequent(rows, most).count() == kept
+
+
 def test_toxicity_separates_unseen_texts(spark):
     # "vrok" stands for an insult.
     rng = random.Random(2)
@@ -88,7 +94,8 @@ def test_toxicity_thresholds_use_all_labels(spark, scratch, monkeypatch):
         said = ["vrok"] * (bad or lang == "xb" and rng.random() < 0.2)
         rows.append((i, " ".join([_sentence(rng, lang, 20), *said]), int(bad), lang))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    docs.drop("toxic").write.parquet(f"{scratch}/documents.parquet")
+    # A column of the documents that is named like the label is not the label.
+    docs.withColumn("toxic", F.lit("?")).write.parquet(f"{scratch}/documents.parquet")
     docs.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
     nets = []
     monkeypatch.setattr("paddock.llm.toxicity.score_toxicity", lambda docs, net: nets.append(net) or score_toxicity(docs, net))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def test_top_k_equals_full_search(spark):
     rng = random.Random(6)
     vectors = [[rng.gauss(0, 0.3) for _ in range(8)] for _ in range(300)]
-    vectors += [vectors[0]] * 40 + [None, [None] * 8, [float("nan")] * 8, [], [1.0, 2.0]]
+    vectors += [vectors[0]] * 40 + [None, [None] * 8, [float("nan")] * 8, [1e30] * 8, [], [1.0, 2.0]]
     rows = [(i, v, "x") for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
     whole = table.select("vec_id", fixed_point(F.col("embedding")).alias("vector"), "score")
