@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.benchmark_leaks import find_leaks, last_sentence
-from paddock.llm.common import stored, table, without_ids
+from paddock.llm.common import stored, table, without_ids, without_repeated_rows
 from paddock.llm.language import UNKNOWN, language_of, learn_languages
 from paddock.llm.line_copies import repeated_lines, without_lines
 from paddock.llm.near_copies import near_copies
@@ -22,14 +22,20 @@ CLEAR_LANGUAGE = 0.4
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or without a clear language, null texts included, and rows that are there twice."""
+    docs = without_repeated_rows(docs)
     found = docs.withColumn("_found", language_of(spark, learn_languages(docs))("text"))
     return found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= CLEAR_LANGUAGE)).drop("_found")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take out lines that repeat earlier ones, and documents of which nothing is left."""
-    cut = without_lines(docs, stored(repeated_lines(docs), "repeated-lines"))
+    """Take out lines that repeat earlier ones, and documents of which nothing is left.
+
+    Lines may differ in one character of every twenty, three at most, but not in
+    their digits: the rows of a table are not repeats of each other.
+    """
+    repeated = stored(repeated_lines(docs, chars_per_edit=20, same_digits=True), "repeated-lines")
+    cut = without_lines(docs, repeated)
     return cut.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
 
 
