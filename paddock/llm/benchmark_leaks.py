@@ -27,9 +27,9 @@ from paddock.llm.common import flat_words, lower, shingles, stored, table, text_
 
 SHINGLE_WORDS = 5
 # Items of a block of postings: it is skipped or searched as a whole.
-BLOCK_ITEMS = 8
+BLOCK_ITEMS = 4
 # Items whose passages are scored against one index; a task holds all of these.
-INDEX_ITEMS = 2048
+INDEX_ITEMS = 1024
 # Items whose index is sent to every task at once; more are searched in further passes.
 ITEMS_PER_PASS = 10_000
 K1, B = 1.2, 0.75
