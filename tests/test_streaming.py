@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from paddock.ingest import ingest_pages, read_pages
+from paddock.plans.documents import ingest_pages_incrementally
 from paddock.schemas import EVENT_TABLES
 from paddock.sources import read_table
 from paddock.streaming import current_report, ingest_batch, start_ingest_stream
@@ -57,3 +58,16 @@ def test_stream_restart_matches_one_off_ingest(spark, data_root):
     report = current_report(spark, out)
     written = sum(r["rows"] for r in report.collect() if r["status"] == "written")
     assert written == sum(sum(c.values()) for c in expected.values())
+
+
+def test_stream_reads_a_folder_of_page_files(spark, data_root, scratch):
+    pages = read_pages(spark, str(data_root / "sf0.001"))
+    pages.repartition(2).write.parquet(f"{scratch}/raw_pages.parquet")
+    report = ingest_pages_incrementally(spark, scratch, f"{scratch}/out").drop("batch_id")
+    expected = ingest_pages(spark, pages, f"{scratch}/expected")
+    assert Counter(report.collect()) == Counter(expected.collect())
+
+
+def test_stream_without_documents_gives_an_empty_report(spark, data_root, scratch):
+    read_pages(spark, str(data_root / "sf0.001")).limit(0).write.parquet(f"{scratch}/raw_pages.parquet")
+    assert ingest_pages_incrementally(spark, scratch, f"{scratch}/out").count() == 0
