@@ -61,6 +61,25 @@ def _bounded(best: int):
     return scan
 
 
+def _score_bounds(exact: DataFrame, queries: DataFrame, count: int, best: int) -> DataFrame:
+    """``(query_id, rep, lower, upper)`` of what can be among the ``best`` of its block, for ``count`` queries.
+
+    Every block of cells meets every group of queries once, on (group, lane). More groups need fewer lanes to
+    occupy all tasks, so the copies of queries grow with the tasks and not with the queries too. They are joined
+    by a shuffle: their size is judged before they are copied, so a broadcast could fill the driver.
+    """
+    groups = max(1, -(-count // QUERY_ROWS))
+    lanes = -(-2 * shuffle_partitions(exact.sparkSession) // groups)
+    asked = (queries.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups))).groupBy(F.size("vector").alias("dim"), "group")
+             .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))))
+    cells = (exact.select("rep", "vector").mapInPandas(_approximate, BLOCK)
+             .withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int"))
+             .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))))
+    return cells.join(asked.hint("merge"), ["dim", "group", "lane"]).mapInPandas(
+        _bounded(best), "query_id long, rep long, lower double, upper double")
+
+
 def _product(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
 
@@ -86,18 +105,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
                    .groupBy("vector").agg(F.min("id").alias("rep"), F.sort_array(F.collect_list("id")).alias("ids")), "exact-vectors")
 
     queries = given.where("asked").select("id", "vector").distinct()
-    groups = max(1, -(-queries.count() // QUERY_ROWS))
-    lanes = shuffle_partitions(spark)
-    # Every block of cells meets every group of queries once, on (group, lane).
-    asked = (queries.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups))).groupBy(F.size("vector").alias("dim"), "group")
-             .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))))
-    cells = (exact.select("rep", "vector").mapInPandas(_approximate, BLOCK)
-             .withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int"))
-             .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))))
     # One more than k, as the query's own vector may be among the best.
-    bounds = stored(cells.join(asked, ["dim", "group", "lane"]).mapInPandas(
-        _bounded(k + 1), "query_id long, rep long, lower double, upper double"), "score-bounds")
+    bounds = stored(_score_bounds(exact, queries, queries.count(), k + 1), "score-bounds")
 
     by_lower = Window.partitionBy("query_id").orderBy(F.desc("lower"))
     sure = (bounds.withColumn("r", F.row_number().over(by_lower)).where(F.col("r") <= k + 1).groupBy("query_id")
@@ -107,7 +116,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
                     .withColumn("visit", F.row_number().over(in_order)), "visits")
 
     def read(some: DataFrame) -> DataFrame:
-        scored = (some.join(exact, "rep").join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("wanted")), "query_id")
+        scored = (some.join(exact.hint("merge"), "rep").join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("wanted")), "query_id")
                   .select("query_id", F.explode("ids").alias(id), _product("vector", "wanted").alias("score")))
         return scored.where(F.col(id) != F.col("query_id"))
 

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from paddock.llm.chat import PART_TYPE, chat_digests, format_chats, learnt_text, parse_chat
 from paddock.llm.fixity import audit
-from paddock.llm.nearest import fixed_point, top_k
+from paddock.llm.nearest import _score_bounds, fixed_point, top_k
 from paddock.llm.packing import pack_documents, packed_documents
 from pyspark.sql import functions as F
 
@@ -112,3 +112,12 @@ def test_audit_finds_every_damaged_record(spark):
     assert found == {("a", 200_000, "missing"), ("a", 501 * 5000, "altered"), ("b", 10**9, "extra")}
     assert audit(table(rows), table(rows + rows[:3])).count() == 0
     assert audit(table(rows[:2]), table([])).count() == 2
+
+
+def test_search_sends_no_copies_of_vectors_through_the_driver(spark):
+    # Small as the tables are, each group of queries meets each block, so a copied side must not be broadcast.
+    exact = spark.range(3000).select(F.col("id").alias("rep"), F.array("id", 7 - F.col("id")).alias("vector"))
+    queries = exact.where("rep % 2 = 0").select(F.col("rep").alias("id"), "vector")
+    bounds = _score_bounds(exact, queries, 1500, 6)
+    assert bounds.select("query_id").distinct().count() == 1500
+    assert "Broadcast" not in bounds._jdf.queryExecution().executedPlan().toString()
