@@ -142,3 +142,12 @@ def test_scores_at_the_edge_of_the_tolerance(spark, odd, scratch):
         rows = [("near", "10.05", 2011, "c"), ("edge", "10.052", 2011, "c"), ("far", "9", 2011, "c"), ("two", "19.95", 2011, "c"), ("other", "3", 2011, "c")]
         write(rows if t == "cost" else [], ["Team", score], t)
     assert [tuple(r) for r in results.score_reconciliation(spark, scratch).collect()] == [("c", 2011, "CostScore", 2, 2, 1, 1)]
+
+
+def test_team_strength_broadcasts_seasons_but_never_teams(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.columns) or broadcast(df))
+    rows = [("a", "x", 1, 10.0), ("b", "x", 1, 20.0), ("b", "y", 1, 40.0), ("c", "y", 1, 60.0)]
+    results = spark.createDataFrame(rows, "Team string, competition string, year int, points double")
+    assert [r.Team for r in team_strength(results, F.col("points")).orderBy("strength").collect()] == ["a", "b", "c"]
+    assert sent and not any("team" in columns for columns in sent)
