@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +37,14 @@ class LanguageModel:
     gram_rows: np.ndarray
 
 
-def _log_frequencies(counts: pd.DataFrame, key: str, languages: list[str], totals: dict) -> tuple[dict, np.ndarray]:
-    names = {k: i for i, k in enumerate(sorted(counts[key].unique()))}
+def _log_frequencies(counts: pa.Table, key: str, languages: list[str], totals: dict) -> tuple[dict, np.ndarray]:
+    keys, langs = (counts[c].combine_chunks().dictionary_encode() for c in (key, "lang"))
+    names = {k: i for i, k in enumerate(keys.dictionary.to_pylist())}
     table_ = np.full((len(names), len(languages)), 0.5)
-    table_[counts[key].map(names), counts["lang"].map({x: i for i, x in enumerate(languages)})] += counts["n"]
-    total = np.array([totals.get(x, 0) + 1.0 for x in languages])
-    return names, np.log(table_ / total).astype(np.float32)
+    column = np.array([languages.index(x) for x in langs.dictionary.to_pylist()], np.int64)
+    table_[keys.indices.to_numpy(), column[langs.indices.to_numpy()]] += counts["n"].to_numpy()
+    table_ /= np.array([totals.get(x, 0) + 1.0 for x in languages])
+    return names, np.log(table_, out=table_).astype(np.float32)
 
 
 def _most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
@@ -72,8 +75,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", id:
     languages = sorted(totals)
     return LanguageModel(
         languages,
-        *_log_frequencies(counts.toPandas(), "word", languages, totals),
-        *_log_frequencies(_most_frequent(grams, "gram", grams_per_language).toPandas(), "gram", languages, gram_totals),
+        *_log_frequencies(counts.toArrow(), "word", languages, totals),
+        *_log_frequencies(_most_frequent(grams, "gram", grams_per_language).toArrow(), "gram", languages, gram_totals),
     )
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -102,3 +103,15 @@ def test_toxicity_thresholds_use_all_labels(spark, scratch, monkeypatch):
     document_toxicity(spark, scratch, labelled_rows=300)
     # The 300 rows alone have too few toxic ones of either language for a threshold of its own.
     assert len(set(nets[0].thresholds)) == 2
+
+
+def test_learning_holds_little_more_than_the_model(spark):
+    # Made-up words: 100,000 different ones in one language.
+    docs = spark.range(100).selectExpr("id doc_id", "'xx' lang", "concat_ws(' ', transform(sequence(1, 1000), i -> translate(hex(id * 1000 + i + 1000000), '0123456789', 'ghijklmnop'))) text")
+    learn_languages(docs.limit(1))
+    tracemalloc.start()
+    model = learn_languages(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.words) == 100_000
+    assert peak < 40_000_000
