@@ -169,14 +169,15 @@ def _compare_buckets(loose: float, tight: float):
 
 def _leave_pivots(near: float, close: float):
     """Compare each row with the pivot of its large bucket: ``linked`` if their sketches are alike by ``near``, and
-    ``stays`` unless they are so by ``close``."""
+    ``stays`` unless they are so by ``close``. Of rows that leave, one for each pivot is enough, however many buckets they share."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             own, pivot = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, POSITIONS) for c in ("sketch", "pivot_sketch"))
             alike = (own == pivot).mean(axis=1)
             same = (frame["id"] == frame["pivot"]).to_numpy()
-            yield frame[["node", "id", "sketch", "pivot"]].assign(linked=(alike >= near) & ~same, stays=(alike < close) | same)
+            out = frame[["node", "id", "sketch", "pivot"]].assign(linked=(alike >= near) & ~same, stays=(alike < close) | same)
+            yield out[out["stays"] | ~out.duplicated(["id", "pivot", "linked", "stays"])]
 
     return compare
 

@@ -5,13 +5,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from corpus_pipeline import STAGES
 from paddock.llm.benchmark_leaks import find_leaks, last_sentence
 from paddock.llm.common import without_repeated_rows
 from paddock.llm.line_copies import repeated_lines, without_lines
-from paddock.llm.near_copies import document_near_copies, near_copies
+from paddock.llm.near_copies import POSITIONS, _leave_pivots, document_near_copies, near_copies
 from pyspark.sql import functions as F
 
 
@@ -41,6 +43,16 @@ def test_near_copies_match_all_pairs(spark):
         assert all(found[j].class_id == found[i].class_id <= i for j in linked)
 
 
+def test_rows_near_a_pivot_are_linked_to_it_once():
+    pivot, other = (np.full(POSITIONS, x, np.uint16).tobytes() for x in (1, 2))
+    # Row 5 shares eight buckets with its near copy 1; row 6 shares them too and is unlike it.
+    frame = pd.DataFrame([(node, id, sketch, 1, pivot) for node in range(8) for id, sketch in ((1, pivot), (5, pivot), (6, other))],
+                         columns=["node", "id", "sketch", "pivot", "pivot_sketch"])
+    out = pd.concat(_leave_pivots(0.5, 0.8)(iter([frame])))
+    assert out["id"].value_counts().to_dict() == {1: 8, 6: 8, 5: 1}
+    assert out.loc[out["linked"], "id"].tolist() == [5]
+
+
 def test_repeated_rows_count_once_each_and_every_document_has_a_row(spark, scratch):
     words = [f"w{i}" for i in range(60)]
     first, second = " ".join(words), " ".join([*words[:-1], "other"])
