@@ -24,7 +24,7 @@ from paddock.llm.common import stored, text_slices
 # Bytes of text that meet in one trie before the ranges are dealt, and the bounds each such trie offers.
 LOAD_BYTES = 1 << 26
 BOUNDS_PER_LOAD = 64
-BOUNDS_PER_RANGE = 64
+BOUNDS_PER_RANGE = 16
 
 
 class Node:
@@ -149,10 +149,12 @@ def mark_copies(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     narrow = T.StructType([T.StructField(f.name, f.dataType) for f in texts.drop("text").schema]).add("copy", "boolean")
     wide = T.StructType([T.StructField(f.name, f.dataType) for f in texts.schema]).add("copy", "boolean").add("bound", "string")
     settled = stored(texts.mapInArrow(lambda batches: _first_copies(batches, id), wide), "settled-texts")
-    ranges = shuffle_partitions(spark)
-    # Bounds only steer how evenly the ranges are filled, so a part of those offered is enough.
     offered = settled.where("bound is not null").select("bound")
-    every = max(1, offered.count() // (BOUNDS_PER_RANGE * ranges))
+    count = offered.count()
+    # The trie of a range is held in memory, so a range gets no more text than a load, however few partitions a shuffle has.
+    ranges = max(shuffle_partitions(spark), -(-count // BOUNDS_PER_LOAD))
+    # Bounds only steer how evenly the ranges are filled, so a part of those offered is enough.
+    every = max(1, count // (BOUNDS_PER_RANGE * ranges))
     bounds = sorted(r[0] for r in offered.where(F.monotonically_increasing_id() % every == 0).collect())
     bounds = sorted({bounds[i * len(bounds) // ranges] for i in range(1, ranges)}) if bounds else []
     at = F.lit(0)

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+from pyspark.sql import functions as F
+
 from paddock.llm import tries
 from paddock.llm.filter_audit import document_filter_audit
 from paddock.llm.tries import TextTrie, mark_copies
@@ -64,6 +66,18 @@ def test_empty_table_gives_no_rows(spark):
     assert mark_copies(docs).columns == ["doc_id", "copy"] and mark_copies(docs).count() == 0
 
 
+def test_ranges_grow_with_the_texts_and_not_with_the_shuffle(spark):
+    texts = spark.range(0, 4000, 1, 16).select(F.col("id").alias("doc_id"), F.sha2((F.col("id") % 3900).cast("string"), 256).alias("text"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = mark_copies(texts).withColumn("range", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r["doc_id"] for r in found if r["copy"]} == set(range(3900, 4000))
+    assert max(Counter(r["range"] for r in found).values()) < 1000
+
+
 def test_trie_terminals_come_in_text_order():
     rng = random.Random(2)
     texts = ["".join(rng.choices("abé\U0001f600", k=rng.randrange(7))) for _ in range(3000)]
