@@ -114,55 +114,61 @@ def _groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Data
         yield pd.concat(held)
 
 
-def _take_pairs(frames: Iterator[pd.DataFrame], loose: float, a: list[int], b: list[int]) -> Iterator[pd.DataFrame]:
-    """Link the rows of buckets of two all at once, and pass on the larger buckets. A frame's first and last
-    bucket may go on in other frames and are passed on too."""
-    for frame in frames:
-        if not len(frame):
+def _sketch_rows(column: pa.BinaryArray) -> np.ndarray:
+    """A column of sketches as one row of values each."""
+    _, _, data = column.buffers()
+    return np.frombuffer(data, np.uint16, len(column) * POSITIONS, column.offset * 2 * POSITIONS).reshape(-1, POSITIONS)
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of positions at which sketches agree, row by row."""
+    # Eight flags are added at once: each byte of a sum counts up to eight, and the product gathers them in the top byte.
+    flags = (left == right).view(np.uint64).sum(axis=1, dtype=np.uint64)
+    return ((flags * np.uint64(0x0101010101010101)) >> np.uint64(56)) / POSITIONS
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Nodes, ids and sketches of batches sorted by node, cut so that no bucket is split."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        node, ids, sketches = (frame[c].to_numpy() for c in ("node", "id", "sketch"))
-        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-        sizes = np.diff(np.concatenate([starts, [len(node)]]))
-        whole = np.ones(len(starts), bool)
-        whole[[0, -1]] = False
-        first = starts[whole & (sizes == 2)]
-        left, right = (np.frombuffer(b"".join(sketches[at]), np.uint16).reshape(-1, POSITIONS) for at in (first, first + 1))
-        near = (left == right).mean(axis=1) >= loose
-        a.extend(ids[first + 1][near].tolist())
-        b.extend(ids[first][near].tolist())
-        yield frame[np.repeat(~whole | (sizes > 2), sizes)]
+        part = [batch.column("node").to_numpy(), batch.column("id").to_numpy(), _sketch_rows(batch.column("sketch"))]
+        last = int(np.searchsorted(part[0], part[0][-1]))
+        if last or held and held[-1][0][-1] != part[0][-1]:
+            yield [np.concatenate(c) for c in zip(*held, [c[:last] for c in part])]
+            held = []
+        held.append([c[last:] for c in part])
+    if held:
+        yield [np.concatenate(c) for c in zip(*held)]
 
 
 def _compare_buckets(loose: float, tight: float):
     """Link the classes of a bucket whose sketches are alike.
 
-    A class very close to an earlier one is linked to it and not compared again:
-    as distances add up, whatever is near the one is loosely near the other.
+    All buckets take a step at once: the first class left in each is compared with the others there. A class very close to
+    it is linked and not compared again: as distances add up, whatever is near the one is loosely near the other.
     """
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a: list[int] = []
-        b: list[int] = []
-        for bucket in _groups(_take_pairs(frames, loose, a, b), ["node"]):
-            ids = bucket["id"].to_numpy()
-            sketches = np.frombuffer(b"".join(bucket["sketch"]), np.uint16).reshape(-1, POSITIONS)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, ids, sketches in _whole_buckets(batches):
             left, group = np.arange(len(ids)), np.arange(len(ids))
-            while len(left) > 1:
-                alike = (sketches[left[1:]] == sketches[left[0]]).mean(axis=1)
-                near = left[1:][alike >= loose]
-                if len(near):
-                    # One link joins two groups; more would say nothing new.
-                    others, member = np.unique(group[near], return_index=True)
-                    new = others != group[left[0]]
-                    a.extend(ids[near[member[new]]].tolist())
-                    b.extend([int(ids[left[0]])] * int(new.sum()))
-                    group[np.isin(group, others)] = group[left[0]]
-                left = left[1:][alike < tight]
-            if len(a) > 100_000:
-                yield pd.DataFrame({"a": a, "b": b})
-                a.clear()
-                b.clear()
-        yield pd.DataFrame({"a": pd.Series(a, dtype="int64"), "b": pd.Series(b, dtype="int64")})
+            while len(left):
+                begins = np.flatnonzero(np.concatenate([[True], node[left[1:]] != node[left[:-1]]]))
+                first = np.repeat(left[begins], np.diff(np.append(begins, len(left))))
+                left, first = left[left != first], first[left != first]
+                alike = _alike(sketches[left], sketches[first])
+                near = alike >= loose
+                # One link joins two groups; more would say nothing new.
+                others, member = np.unique(group[left[near]], return_index=True)
+                a, b = left[near][member], first[near][member]
+                new = others != group[b]
+                if new.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[a[new]]), pa.array(ids[b[new]])], names=["a", "b"])
+                    joined = np.arange(len(ids))
+                    joined[others] = group[b]
+                    group[left] = joined[group[left]]
+                left = left[alike < tight]
 
     return compare
 
@@ -174,7 +180,7 @@ def _leave_pivots(near: float, close: float):
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             own, pivot = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, POSITIONS) for c in ("sketch", "pivot_sketch"))
-            alike = (own == pivot).mean(axis=1)
+            alike = _alike(own, pivot)
             same = (frame["id"] == frame["pivot"]).to_numpy()
             out = frame[["node", "id", "sketch", "pivot"]].assign(linked=(alike >= near) & ~same, stays=(alike < close) | same)
             yield out[out["stays"] | ~out.duplicated(["id", "pivot", "linked", "stays"])]
@@ -226,7 +232,7 @@ def _descend_all(classes: DataFrame, similarity: float, first_run: int, last_run
         if not last and broadcast_allowed(large, large.count()):
             large = F.broadcast(large)
         small = rows if last else rows.join(large, "node", "left_anti")
-        links.append(stored(small.repartition("node").sortWithinPartitions("node", "id").mapInPandas(
+        links.append(stored(small.repartition("node").sortWithinPartitions("node", "id").select("node", "id", "sketch").mapInArrow(
             _compare_buckets(1 - 2 * distance, 1 - distance / 2), "a long, b long").distinct(), "candidates"))
         if last:
             break

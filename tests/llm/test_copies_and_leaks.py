@@ -7,13 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import STAGES
 from paddock.llm.benchmark_leaks import find_leaks, last_sentence
 from paddock.llm.common import without_repeated_rows
 from paddock.llm.line_copies import repeated_lines, without_lines
-from paddock.llm.near_copies import POSITIONS, _leave_pivots, document_near_copies, near_copies
+from paddock.llm.near_copies import POSITIONS, _compare_buckets, _leave_pivots, document_near_copies, near_copies
 from pyspark.sql import functions as F
 
 
@@ -53,6 +54,19 @@ def test_rows_near_a_pivot_are_linked_to_it_once():
     assert out.loc[out["linked"], "id"].tolist() == [5]
 
 
+def test_buckets_are_compared_whole_wherever_batches_end():
+    one, two = (np.full(POSITIONS, x, np.uint16) for x in (1, 2))
+    half = np.where(np.arange(POSITIONS) % 2, one, two)
+    # Half is loosely like both of the others, which are unlike each other.
+    rows = [(1, 10, one), (1, 11, two), (1, 12, half), (2, 13, one), (3, 20, two), (3, 21, two), (3, 22, two), (4, 30, one), (4, 31, two)]
+    node, ids, sketches = zip(*rows)
+    whole = pa.RecordBatch.from_arrays([pa.array(node), pa.array(ids), pa.array([s.tobytes() for s in sketches])], names=["node", "id", "sketch"])
+    for size in range(1, len(rows) + 1):
+        batches = (whole.slice(i, size) for i in range(0, len(rows), size))
+        links = {(r["a"], r["b"]) for out in _compare_buckets(0.5, 0.9)(batches) for r in out.to_pylist()}
+        assert links == {(12, 10), (12, 11), (21, 20), (22, 20)}, size
+
+
 def test_repeated_rows_count_once_each_and_every_document_has_a_row(spark, scratch):
     words = [f"w{i}" for i in range(60)]
     first, second = " ".join(words), " ".join([*words[:-1], "other"])
