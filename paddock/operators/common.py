Places lost (places_lost_to_cones): sort each small season in one task

Symptom: the query wrote 361 MB and read 374 MB of shuffle data for 0.02 GB of input.
Evidence: repeated rows were removed twice, in 104 MB each time, and every entry was shuffled twice more to be joined with counts of the times in its field.
Fix: deal seasons of up to 20,000 rows out whole and find both counts by sorting them there; only larger seasons are spread over ranges and joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 788 s, shuffle 3.97 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.70 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 319 -> 218 MB; at 6 GB of input CPU 3562 -> 1966 s, shuffle 24.40 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 4.19 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 621 -> 436 MB; with hot keys, at 1 GB of input CPU 919 -> 695 s, shuffle 3.96 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.70 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 319 -> 218 MB.

@@ -3,10 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paddock.joining import join_small, temp_name
 
-__all__ = ["join_small", "require_columns", "temp_name"]
+__all__ = ["join_small", "require_columns", "split_by_group_size", "temp_name"]
+
+# A group of up to this many rows may be brought together in one task.
+GROUP_ROWS = 20_000
+
+
+def split_by_group_size(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups of up to :data:`GROUP_ROWS` rows, and the rows of larger groups.
+
+    A small group can be brought together in one task, where all that is done within it needs no further shuffle. The larger
+    ones need a method that leaves them spread out. Of these there are few: each takes up more than so many rows of the table.
+    """
+    large = temp_name("large")
+    sizes = df.groupBy(*keys).agg((F.count("*") > GROUP_ROWS).alias(large)).where(large)
+    rows = join_small(df, sizes, keys)
+    return rows.where(F.col(large).isNull()).drop(large), rows.where(large).drop(large)
 
 
 def require_columns(df: DataFrame, *names: str) -> None:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.config import shuffle_partitions
 from paddock.functions import number_sql, to_number
 from paddock.operators import placed, values_below
-from paddock.operators.common import join_small
+from paddock.operators.common import join_small, split_by_group_size
 from paddock.schemas import MAX_STORED_LAPS, lap_columns
 from paddock.sources import Source
 
@@ -70,23 +71,47 @@ def places_lost_to_cones(spark: SparkSession, root: str) -> DataFrame:
     penalties, the place, and how many entries before it a clean run would have reached. Only runs with a counted time have a
     clean one. Rows that are stored twice count once; entries without a best or clean time are left out.
     """
+    source, field = Source(spark, root), ["event", *SEASON]
+    small, large = zip(*[[_entries(part, event) for part in split_by_group_size(source.table(event), SEASON)] for event in RUNS])
+    found = _found_by_sorting(reduce(DataFrame.unionByName, small), field).unionByName(_found_by_lookup(reduce(DataFrame.unionByName, large), field))
+    return found.select(*field, "CarNum", "Team", "best", "clean_best", (F.col("before") + 1).alias("place"), (F.col("before") - F.col("still_before")).alias("places_lost"))
+
+
+def _entries(table: DataFrame, event: str) -> DataFrame:
+    """The entries of an event that have a best time and a clean one."""
     def clean(times: list[str], counted: str) -> Column:
         return F.when(to_number(counted).isNotNull(), reduce(Column.__add__, map(to_number, times)) / len(times))
 
-    source, tables = Source(spark, root), []
-    for event, runs in RUNS.items():
-        fastest = F.round(F.least(*[clean(*run) for run in runs]), 4)
-        tables.append(source.table(event).distinct().select(F.lit(event).alias("event"), *SEASON, "CarNum", "Team", to_number("BestTime").alias("best"), fastest.alias("clean_best")))
-    entries = reduce(DataFrame.unionByName, tables).where("best is not null and clean_best is not null")
-    entries = entries.withColumn("clean_best", F.least("best", "clean_best"))
-    field = ["event", *SEASON]
-    # Both times are looked up among the best times of the field.
-    times = entries.select(*field, F.explode(F.array(
-        F.struct(F.col("best").alias("time"), F.lit(True).alias("counted")), F.struct(F.col("clean_best").alias("time"), F.lit(False).alias("counted")))).alias("t"))
-    faster = values_below(times.select(*field, "t.time", "t.counted"), field, "time", F.col("counted"), "faster", "least").drop("least")
-    placed_by = lambda df, time, out: join_small(df, faster.select(*field, F.col("time").alias(time), F.col("faster").alias(out)), [*field, time])
-    found = placed_by(placed_by(entries, "best", "before"), "clean_best", "still_before")
-    return found.select(*field, "CarNum", "Team", "best", "clean_best", (F.col("before") + 1).alias("place"), (F.col("before") - F.col("still_before")).alias("places_lost"))
+    fastest = F.round(F.least(*[clean(*run) for run in RUNS[event]]), 4)
+    entries = table.distinct().select(F.lit(event).alias("event"), *SEASON, "CarNum", "Team", to_number("BestTime").alias("best"), fastest.alias("clean_best"))
+    return entries.where("best is not null and clean_best is not null").withColumn("clean_best", F.least("best", "clean_best"))
+
+
+def _with_times(entries: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each entry with its best time, which counts in the field, and again with its clean time if that is smaller, which is only looked up."""
+    best, clean = F.struct(F.col("best").alias("time"), F.lit(True).alias("counted")), F.struct(F.col("clean_best").alias("time"), F.lit(False).alias("counted"))
+    return entries.select(*columns, F.inline(F.array_compact(F.array(best, F.when(F.col("clean_best") < F.col("best"), clean)))))
+
+
+def _found_by_sorting(entries: DataFrame, field: list[str]) -> DataFrame:
+    """Append how many best times of the field are smaller than an entry's best time (``before``) and than its clean time
+    (``still_before``). Each field is brought together in one task and sorted there."""
+    together = entries.repartition(shuffle_partitions(entries.sparkSession), *field).withColumn("entry", F.monotonically_increasing_id())
+    whole = Window.partitionBy(*field)
+    # Counted from the slowest one, level times included, so that what is left of the field is faster.
+    times = _with_times(together, "*").withColumn("others", F.count_if("counted").over(whole.orderBy(F.desc("time"))))
+    times = times.withColumn("before", F.count_if("counted").over(whole) - F.col("others"))
+    # The clean time, if it was looked up, has fewer before it.
+    times = times.withColumn("still_before", F.min("before").over(Window.partitionBy(*field, "entry")))
+    return times.where("counted").drop("entry", "time", "counted", "others")
+
+
+def _found_by_lookup(entries: DataFrame, field: list[str]) -> DataFrame:
+    """The same for fields of any size: they stay spread out, and both times are looked up among the field's best times."""
+    faster = values_below(_with_times(entries, *field), field, "time", F.col("counted"), "faster", "least").drop("least")
+    # There may be as many times as entries, so they are never broadcast.
+    placed_by = lambda df, time, out: join_small(df, faster.select(*field, F.col("time").alias(time), F.col("faster").alias(out)), [*field, time], row_limit=0)
+    return placed_by(placed_by(entries, "best", "before"), "clean_best", "still_before")
 
 
 def _entries_sql(event: str) -> str:
