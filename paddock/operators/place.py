Running order (endurance_running_order): rank each small season in one task

Symptom: the query wrote 293 MB and read 327 MB of shuffle data for 0.02 GB of input.
Evidence: lap times were read and added up twice, and the rows of all laps were shuffled once as rows and four times as counts of elapsed times, to be joined with each other.
Fix: deal the cars of seasons of up to 20,000 rows out by season, before they become a row for each lap, and rank them there; only larger seasons are spread over ranges and joined, without a broadcast that grows with the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 500 s, shuffle 3.84 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 344 -> 109 MB; at 6 GB of input CPU 3717 -> 1796 s, shuffle 26.14 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.89 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 621 -> 336 MB; with hot keys, at 1 GB of input CPU 888 -> 480 s, shuffle 3.84 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 344 -> 109 MB.

@@ -33,14 +33,20 @@ def values_below(points: DataFrame, within: list[str], value: str, counted: Colu
     return join_small(counts, runs, [part, *within]).select(*within, value, (F.col(first) + F.col(below)).alias(below), least)
 
 
-def placed(df: DataFrame, value: str, within: list[str], place: str = "place", least: str | None = None) -> DataFrame:
+def placed(df: DataFrame, value: str, within: list[str], place: str = "place", least: str | None = None, small_fields: bool = False) -> DataFrame:
     """Append ``place``: 1 plus the number of the field's rows with a smaller ``value``.
 
     Ties share a place and the places after them are skipped. ``least`` names a further column for the field's smallest value.
-    A row without a value has no place and doesn't count; a null field is a field.
+    A row without a value has no place and doesn't count; a null field is a field. With ``small_fields``, each field is sorted
+    in one task, which needs no shuffle if ``df`` has its fields together already.
     """
     require_columns(df, value, *within)
+    if small_fields:
+        field, known = Window.partitionBy(*within).orderBy(F.col(value).asc_nulls_last()), F.col(value).isNotNull()
+        found = {place: F.rank().over(field).cast("long")} | ({least: F.min(value).over(field)} if least else {})
+        return df.select("*", *[F.when(known, c).alias(name) for name, c in found.items()])
     smallest = least or temp_name("least")
     below = values_below(df, within, value, F.lit(True), place, smallest).withColumn(place, F.col(place) + 1)
-    out = join_small(df, below, [*within, value])
+    # There may be as many values as rows, so they are never broadcast.
+    out = join_small(df, below, [*within, value], row_limit=0)
     return out if least else out.drop(smallest)

@@ -31,18 +31,29 @@ def endurance_running_order(spark: SparkSession, root: str) -> DataFrame:
     ``competition, year, CarNum, Team, lap, elapsed, position, gap``. Laps after the first one without a time don't count, and
     rows that are stored twice count once. Cars level after a lap share a position. Any number of lap columns is read.
     """
-    table = Source(spark, root).table("endurance_lap").distinct()
+    small, large = map(_lap_times, split_by_group_size(Source(spark, root).table("endurance_lap"), SEASON))
+    # Cars are brought together with their season before they become a row for each lap.
+    small = small.repartition(shuffle_partitions(spark), *SEASON)
+    place = lambda cars, **how: placed(_elapsed(cars), "elapsed", [*SEASON, "lap"], "position", least="leader", **how)
+    order = place(small, small_fields=True).unionByName(place(large))
+    return order.select(*SEASON, "CarNum", "Team", "lap", "elapsed", "position", (F.col("elapsed") - F.col("leader")).alias("gap"))
+
+
+def _lap_times(table: DataFrame) -> DataFrame:
+    """One row per car with its lap times as numbers."""
     laps = [c for c in table.columns if c.startswith("Lap")]
     time = lambda c: F.when(~F.col("year").isin(TOTAL_AS_LAST_LAP), to_number(c)) if c == LAST_LAP else to_number(c)
-    cars = table.select(*SEASON, "CarNum", "Team", F.array(*[time(c) for c in laps]).alias("times"))
+    return table.distinct().select(*SEASON, "CarNum", "Team", F.array(*[time(c) for c in laps]).alias("times"))
+
+
+def _elapsed(cars: DataFrame) -> DataFrame:
+    """Each car's elapsed time after each lap that it completed."""
     # A missing time makes the sum null, and it stays null.
     start = F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("sums"))
     after = lambda done, t: F.struct((done["sum"] + t).alias("sum"), F.concat(done["sums"], F.array(done["sum"] + t)).alias("sums"))
     sums = F.aggregate("times", start, after, lambda done: done["sums"])
     order = cars.select(*SEASON, "CarNum", "Team", F.posexplode(sums).alias("lap", "elapsed")).where("elapsed is not null")
-    order = order.select(*SEASON, "CarNum", "Team", (F.col("lap") + 1).alias("lap"), F.round("elapsed", 3).alias("elapsed"))
-    order = placed(order, "elapsed", [*SEASON, "lap"], "position", least="leader")
-    return order.select(*SEASON, "CarNum", "Team", "lap", "elapsed", "position", (F.col("elapsed") - F.col("leader")).alias("gap"))
+    return order.select(*SEASON, "CarNum", "Team", (F.col("lap") + 1).alias("lap"), F.round("elapsed", 3).alias("elapsed"))
 
 
 _LAPS = lap_columns(MAX_STORED_LAPS)[2:]

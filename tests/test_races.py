@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from paddock.operators import common
+from paddock.operators import common, place, placed
 from paddock.plans import races
 from paddock.schemas import TABLE_COLUMNS
 
@@ -23,25 +23,38 @@ def rows_of(df):
 
 
 @pytest.fixture()
-def stored_runs(spark, scratch):
+def races_stored(spark, scratch):
     rng = random.Random(4)
-    for event in races.RUNS:
-        stored(spark, scratch, event, TABLE_COLUMNS[event], rng)
+    for table in (*races.RUNS, "endurance_lap"):
+        stored(spark, scratch, table, TABLE_COLUMNS[table], rng)
     return scratch
 
 
-def test_places_lost_in_fields_of_any_size(spark, stored_runs, monkeypatch):
-    sorted_fields = rows_of(races.places_lost_to_cones(spark, stored_runs))
-    assert len(sorted_fields) > 100 and any(r[-1] > 0 for r in sorted_fields) and any(r[3] is None for r in sorted_fields)
+JOBS = [races.places_lost_to_cones, races.endurance_running_order]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_fields_of_any_size(spark, races_stored, monkeypatch, job):
+    found = rows_of(job(spark, races_stored))
+    assert len(found) > 100 and any(None in r for r in found)
     for most in (20, 1):
         monkeypatch.setattr(common, "GROUP_ROWS", most)
-        assert rows_of(races.places_lost_to_cones(spark, stored_runs)) == sorted_fields
+        assert rows_of(job(spark, races_stored)) == found
 
 
-def test_only_large_fields_are_spread_out_to_find_places_lost(spark, stored_runs, monkeypatch):
-    spread, values_below = [], races.values_below
-    monkeypatch.setattr(races, "values_below", lambda points, *a: spread.append({r.competition for r in points.collect()}) or values_below(points, *a))
-    races.places_lost_to_cones(spark, stored_runs)
+@pytest.mark.parametrize("job", JOBS)
+def test_only_large_fields_are_spread_out(spark, races_stored, monkeypatch, job):
+    spread, values_below = [], place.values_below
+    for module in (place, races):
+        monkeypatch.setattr(module, "values_below", lambda points, *a: spread.append({r.competition for r in points.collect()}) or values_below(points, *a))
+    job(spark, races_stored)
     monkeypatch.setattr(common, "GROUP_ROWS", 20)
-    races.places_lost_to_cones(spark, stored_runs)
+    job(spark, races_stored)
     assert spread == [set(), {"big"}]
+
+
+def test_small_fields_are_placed_like_any_other(spark):
+    rows = [("a", 2.0), ("a", 1.0), ("a", 2.0), ("a", None), ("a", 3.0), (None, 5.0), (None, -0.0), (None, 0.0), ("b", None)]
+    df = spark.createDataFrame(rows, "field string, time double")
+    both = [placed(df, "time", ["field"], least="best", small_fields=small) for small in (True, False)]
+    assert both[0].dtypes == both[1].dtypes and rows_of(both[0]) == rows_of(both[1])
