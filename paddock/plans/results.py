Score check (score_reconciliation): shuffle each small season once

Symptom: the query wrote and read 314 MB of shuffle data for 0.05 GB of input.
Evidence: each row of the standings became eight rows before the first shuffle, 142 MB to drop repeated scores, and nearly all of them were shuffled again, 166 MB to sort them by team.
Fix: deal seasons of up to 20,000 rows out whole, with all scores of a standings row side by side, and compare them there in one sort; only larger seasons are first rid of repeated scores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 575 s, shuffle 3.97 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 612 -> 336 MB; at 6 GB of input CPU 3369 -> 1781 s, shuffle 26.18 -> 6.59 GB, spill 4.92 -> 0.33 GB, read 1.01 -> 2.06 GB, longest task 73 -> 49 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 602 -> 570 s, shuffle 3.97 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 612 -> 336 MB.

@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.config import scratch_folder
+from paddock.config import scratch_folder, shuffle_partitions
 from paddock.functions import number_sql, to_number
+from paddock.operators.common import split_by_group_size
 from paddock.operators.typed import typed_rows
 from paddock.schemas import TABLE_COLUMNS
 from paddock.sinks.files import write_many
-from paddock.sources import Source
+from paddock.sources import Source, union_layouts
 
 SEASON = ["competition", "year"]
 
@@ -77,17 +78,34 @@ def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     one pass over a team's distinct scores finds them. Cells that aren't numbers and rows without a team don't count.
     """
     source, team = Source(spark, root), [*SEASON, "Team"]
-    pairs = F.array(*[F.struct(F.lit(c).alias("event"), to_number(c).alias("score")) for c in SCORE_SOURCES])
-    sides = [source.table("overall").select(*team, F.inline(pairs)).withColumn("standings", F.lit(True))]
+    sides = [source.table("overall").select(*team, F.lit(True).alias("standings"), *[to_number(c).alias(c) for c in SCORE_SOURCES])]
     for event, (table, score) in SCORE_SOURCES.items():
-        sides.append(source.table(table).select(*team, F.lit(event).alias("event"), to_number(score).alias("score"), F.lit(False).alias("standings")))
-    scores = reduce(DataFrame.unionByName, sides).where("Team is not null and score is not null").distinct()
-    in_order = Window.partitionBy(*team, "event").orderBy("score", "standings")
-    close = (F.lag("standings").over(in_order) != F.col("standings")) & (F.col("score") - F.lag("score").over(in_order) < SCORE_TOLERANCE)
-    teams = scores.withColumn("close", F.coalesce(close, F.lit(False))).groupBy(*team, "event").agg(
-        F.bool_or("close").alias("agree"), F.bool_or("standings").alias("overall"), F.bool_or(~F.col("standings")).alias("own"))
+        sides.append(source.table(table).select(*team, F.lit(False).alias("standings"), to_number(score).alias(event)))
+    small, large = split_by_group_size(union_layouts(sides), SEASON)
+    # A small season is brought together before the rows of the standings become a row for each score. The scores of a
+    # large one stay spread out until repeated ones are gone.
+    small = small.repartition(shuffle_partitions(spark), *SEASON)
+    return _compared(_scores(small)).unionByName(_compared(_scores(large).distinct()))
+
+
+def _scores(rows: DataFrame) -> DataFrame:
+    """One row for each score of a team."""
+    scores = F.array(*[F.struct(F.lit(c).alias("event"), F.col(c).alias("score")) for c in SCORE_SOURCES])
+    return rows.select(*SEASON, "Team", "standings", F.inline(scores)).where("Team is not null and score is not null")
+
+
+def _compared(scores: DataFrame) -> DataFrame:
+    """The number of teams per season and event whose scores agree, differ or are missing on one side."""
+    team = Window.partitionBy(*SEASON, "Team", "event")
+    in_order = team.orderBy("score", "standings")
+    scores = scores.withColumns({"previous": F.lag("standings").over(in_order), "apart": F.col("score") - F.lag("score").over(in_order)})
+    close = (F.col("previous") != F.col("standings")) & (F.col("apart") < SCORE_TOLERANCE)
+    scores = scores.withColumns({
+        "agree": F.coalesce(F.bool_or(close).over(team), F.lit(False)),
+        "overall": F.bool_or("standings").over(team), "own": F.bool_or(~F.col("standings")).over(team)})
     counts = {"agree": F.col("agree"), "differ": F.col("overall") & F.col("own") & ~F.col("agree"), "only_overall": ~F.col("own"), "only_event": ~F.col("overall")}
-    return teams.groupBy(*SEASON, "event").agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
+    # Each team counts with its first score.
+    return scores.where("previous is null").groupBy(*SEASON, "event").agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
 
 
 _STANDINGS_SCORES = " UNION ALL ".join(f"SELECT competition, year, Team, '{e}' AS event, {number_sql(e)} AS x FROM overall" for e in SCORE_SOURCES)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from paddock.functions.names import name_key
-from paddock.operators import placed, team_strength, values_below
+from paddock.operators import common, placed, team_strength, values_below
 from paddock.operators.typed import typed_rows
 from paddock.plans import results, teams
 
@@ -144,6 +144,26 @@ def test_scores_at_the_edge_of_the_tolerance(spark, odd, scratch):
     assert [tuple(r) for r in results.score_reconciliation(spark, scratch).collect()] == [("c", 2011, "CostScore", 2, 2, 1, 1)]
 
 
+def test_scores_of_seasons_of_any_size(spark, scratch, monkeypatch):
+    # Made-up scores: a season of 60 rows and small ones, level and close scores, words, empty cells, rows without a team and repeated rows.
+    rng = random.Random(6)
+    sides = {"overall": list(results.SCORE_SOURCES)} | {table: [score] for table, score in results.SCORE_SOURCES.values()}
+    for table, columns in sides.items():
+        seasons = [("big", 2012)] * 60 + [("small", 2011), ("small", 2012)] * 6
+        rows = [(rng.choice(["a", "b", "c", "d", None]), *[rng.choice([None, "DQ", "7", "7.04", "7.1", "7.2", "-0", "0"]) for _ in columns], y, c) for c, y in seasons]
+        schema = ", ".join(f"{c} string" for c in ["Team", *columns]) + ", year long, competition string"
+        spark.createDataFrame(rows + rows[::5], schema).write.parquet(f"{scratch}/{table}.parquet")
+    found = results.score_reconciliation(spark, scratch)
+    rows = sorted(map(tuple, found.collect()))
+    assert len(rows) == 24 and all(any(r[i] for r in rows) for i in range(3, 7))
+    # All seasons are small: their scores are shuffled once.
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    for most in (300, 1):
+        monkeypatch.setattr(common, "GROUP_ROWS", most)
+        assert sorted(map(tuple, results.score_reconciliation(spark, scratch).collect())) == rows
+
+
 def test_team_strength_broadcasts_seasons_but_never_teams(spark, monkeypatch):
     sent, broadcast = [], F.broadcast
     monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.columns) or broadcast(df))
